@@ -36,13 +36,13 @@ def month_number(month: str | Column) -> Column:
     The whole stripped, lowercased value must match: ``march`` is not ``mar``.
     """
     m = lower_strip(month)
-    return (F.when(m.rlike(r"^(0?[1-9]|1[0-2])\z"), m.cast("int"))
+    return (F.when(m.rlike(r"^(0?[1-9]|1[0-2])\z"), m.try_cast("int"))
             .otherwise(F.try_element_at(_month_map(), m)))
 
 
 def four_digit_year(year: str | Column) -> Column:
     y = strip(year)
-    return F.when(y.rlike(r"^[0-9]{4}\z") & (y != "0000"), y.cast("int"))
+    return F.when(y.rlike(r"^[0-9]{4}\z") & (y != "0000"), y.try_cast("int"))
 
 
 def assemble_date(year: str | Column, month: str | Column, day: str | Column) -> Column:
@@ -55,7 +55,7 @@ def assemble_date(year: str | Column, month: str | Column, day: str | Column) ->
     y = four_digit_year(year)
     m = month_number(month)
     d_text = strip(day)
-    d = F.when(d_text.rlike(r"^[0-9]{1,9}\z"), d_text.cast("int"))
+    d = F.when(d_text.rlike(r"^[0-9]{1,9}\z"), d_text.try_cast("int"))
     day_ok = m.isNotNull() & d.isNotNull() & (d >= 1) & (d <= days_in_month(y, m))
     return F.when(y.isNotNull(), F.make_date(y, F.coalesce(m, F.lit(1)),
                                               F.when(day_ok, d).otherwise(F.lit(1))))
@@ -71,7 +71,7 @@ def medline_date(text: str | Column) -> Column:
     year = F.regexp_extract(t, r"([0-9]{4})", 1)
     word = F.lower(F.substring(F.regexp_extract(t, r"(\p{L}+)", 1), 1, 3))
     month = F.coalesce(F.try_element_at(_month_map(), word), F.lit(1))
-    return F.when((year != "") & (year != "0000"), F.make_date(year.cast("int"), month, F.lit(1)))
+    return F.when((year != "") & (year != "0000"), F.make_date(year.try_cast("int"), month, F.lit(1)))
 
 
 #: Loose year-month-day text: four digits, then lazily any run of characters
@@ -83,9 +83,9 @@ def clean_date_text(text: str | Column) -> Column:
     """Loose date text to ``YYYY/MM/DD`` when it is a real calendar date, else null."""
     t = col(text)
     ok = t.rlike(LOOSE_DATE)
-    y = F.regexp_extract(t, LOOSE_DATE, 1).cast("int")
-    m = F.regexp_extract(t, LOOSE_DATE, 2).cast("int")
-    d = F.regexp_extract(t, LOOSE_DATE, 3).cast("int")
+    y = F.regexp_extract(t, LOOSE_DATE, 1).try_cast("int")
+    m = F.regexp_extract(t, LOOSE_DATE, 2).try_cast("int")
+    d = F.regexp_extract(t, LOOSE_DATE, 3).try_cast("int")
     valid = (ok & (y >= 1) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= days_in_month(y, m)))
     return F.when(F.coalesce(valid, F.lit(False)),
                   F.format_string("%04d/%02d/%02d", y, m, d))

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from citespark.functions.text import col, lower_strip
+from citespark.schemas import AUTHORS
 
 NONE_LISTED = "None Listed"
 FAILED_CAPTURE = "Failed Capture"
@@ -96,9 +97,32 @@ def resolve_missing_authors(authors: str | Column, first: str | Column,
     return F.when(col(unlisted), label).otherwise(kept)
 
 
-def count_resolved(unlisted: str | Column, resolved: str | Column) -> Column:
-    """Number of surviving authors; 0 when the paper is 'None Listed'."""
-    return F.when(col(unlisted), F.lit(0)).otherwise(F.size(col(resolved)))
+def count_surviving(authors: str | Column) -> Column:
+    """Number of authors left by :func:`resolve_missing_authors`; 0 when unlisted.
+
+    One ``aggregate`` pass that reads the list once: a filter on the count
+    may be pushed below the projection that decodes the list, and then it
+    costs one more pass, not one per use.  The entry with the lowest order
+    always survives (as itself or as 'Failed Capture'); every other entry
+    survives when it has a surname.
+    """
+    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("named"),
+                     F.lit(None).cast("struct<k0:boolean,k1:int,k2:int,nolast:boolean>").alias("best"))
+
+    def step(acc, x):
+        key = F.struct(x["order"].isNull().alias("k0"), x["order"].alias("k1"), acc["n"].alias("k2"),
+                       x["last"].isNull().alias("nolast"))
+        return F.struct((acc["n"] + 1).alias("n"),
+                        (acc["named"] + F.when(x["last"].isNotNull(), 1).otherwise(0)).alias("named"),
+                        F.when(acc["best"].isNull() | (key < acc["best"]), key)
+                        .otherwise(acc["best"]).alias("best"))
+
+    def finish(acc):
+        unlisted = (acc["n"] == 0) | ((acc["n"] == 1) & acc["best"]["nolast"])
+        return F.when(unlisted, F.lit(0)).otherwise(
+            acc["named"] + F.when(acc["best"]["nolast"], 1).otherwise(0))
+
+    return F.aggregate(F.coalesce(col(authors), F.array().cast(AUTHORS)), start, step, finish)
 
 
 def full_name(initials: Column, last: Column, first: Column) -> Column:

@@ -56,9 +56,8 @@ def with_author_count(papers: DataFrame) -> DataFrame:
     Counting inside each record (rather than grouping by ``pmid``) needs no
     shuffle, and a repeated record never inflates another one's count.
     """
-    return (_resolved(papers)
-            .withColumn("numauthors", names.count_resolved("_unlisted", "_resolved"))
-            .withColumn("authors", F.col("_resolved")).drop("_resolved", "_unlisted"))
+    return (papers.withColumn("numauthors", names.count_surviving("authors"))
+            .transform(resolve_missing_authors))
 
 
 def count_authors(papers: DataFrame) -> DataFrame:
