@@ -13,6 +13,8 @@ from citespark.functions.names import LABELS
 from citespark.functions.text import lower_strip
 
 DEFAULT_MAX_RETURNS = 200_000
+#: Largest number of requests without any word character that is broadcast.
+BARE_BROADCAST_LIMIT = 10_000
 
 
 def _as_date(d: str | dt.date) -> dt.date:
@@ -209,8 +211,15 @@ def request_matches(papers: DataFrame, requests: DataFrame) -> DataFrame:
              .where(in_range).select("request_id", "pmid"))
     cand = (tokens.join(phrase, tokens["token"] == phrase["probe"]).where(in_range)
             .select("request_id", "pmid", "keyword", "start", "end").distinct())
-    loose = docs.select("pmid").distinct().crossJoin(F.broadcast(bare.select("request_id", "keyword", "start", "end")))
-    to_verify = cand.unionByName(loose)
+    to_verify = cand
+    n_bare = bare.limit(BARE_BROADCAST_LIMIT + 1).count()
+    if n_bare:
+        # No word run to join on: every paper in range is a candidate.  The
+        # few such requests travel to every task; past the limit the pairing
+        # is left to Spark's own join choice.
+        side = bare.select("request_id", "keyword", "start", "end")
+        side = F.broadcast(side) if n_bare <= BARE_BROADCAST_LIMIT else side
+        to_verify = cand.unionByName(docs.select("pmid").distinct().crossJoin(side))
     verified = (to_verify.join(docs.select("pmid", "pubdate", "title", "abstract", "keywords"), "pmid")
                 .where(in_range)
                 .where(S.score("title", "abstract", "keywords", S.phrase_pattern_col(F.col("keyword"))) > 0)

@@ -162,6 +162,18 @@ def conflicting_ids(papers: DataFrame) -> DataFrame:
             .where(F.col("n_dates") >= 2))
 
 
+def journal_paper_counts(papers: DataFrame) -> DataFrame:
+    """Per non-null journal: distinct papers, first and last publication date.
+
+    The distinct count is planned as a two-level aggregation keyed first by
+    (journal, pmid), so one dominant journal is spread over many tasks.
+    """
+    return (papers.where(F.col("journal").isNotNull())
+            .groupBy("journal")
+            .agg(F.count_distinct("pmid").alias("n_papers"), F.min("pubdate").alias("first_date"),
+                 F.max("pubdate").alias("last_date")))
+
+
 def facet_values(papers: DataFrame) -> DataFrame:
     """Filter domains as ``(facet, value)`` text rows.
 
@@ -186,4 +198,5 @@ def facet_values(papers: DataFrame) -> DataFrame:
 
 __all__ = ["filter_dates", "filter_journals", "filter_author_count", "filter_languages",
            "monthly_counts", "fill_months", "trim_months", "describe_months", "range_summary",
-           "trend_band", "box_stats", "count_histogram", "conflicting_ids", "facet_values"]
+           "trend_band", "box_stats", "count_histogram", "conflicting_ids", "facet_values",
+           "journal_paper_counts"]

@@ -392,10 +392,7 @@ def journal_monthly_trend_job(spark, root):
 
 
 def journal_paper_counts_job(spark, root):
-    papers = exports(spark, root).where(F.col("journal").isNotNull())
-    return (papers.groupBy("journal")
-            .agg(F.count_distinct("pmid").alias("n_papers"), F.min("pubdate").alias("first_date"),
-                 F.max("pubdate").alias("last_date")))
+    return TR.journal_paper_counts(exports(spark, root))
 
 
 def trend_report_job(spark, root):

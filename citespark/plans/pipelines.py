@@ -11,6 +11,7 @@ from citespark.operators import tables as TB
 from citespark.operators import trends as TR
 from citespark.operators.citations import normalize_citations
 from citespark.operators.versions import latest_citations
+from citespark.session import checkpoint_root
 from citespark.sources import csv as CSV
 from citespark.sources.store import read_tables, write_tables
 
@@ -38,9 +39,14 @@ def harvest(citations: DataFrame, keyword: str, start, end,
 
 
 def store_tables(papers: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Typed paper records to the (papers, authors, pairs) tables."""
+    """Typed paper records to the (papers, authors, pairs) tables.
+
+    The paper table comes from the records themselves (no explode); only the
+    author and pair tables need one row per author.
+    """
     rows = A.author_rows(papers, lookup)
-    return TB.papers_table(rows), TB.authors_table(rows), TB.pairs_table(rows)
+    return (TB.papers_from_records(prepared_papers(papers, lookup)),
+            TB.authors_table(rows), TB.pairs_table(rows))
 
 
 def load_author_store(papers: DataFrame, lookup: DataFrame, root: str,
@@ -82,6 +88,7 @@ def trend_report(papers: DataFrame, lookup: DataFrame, dates=None, journals=None
     The monthly series is computed once and checkpointed (it is at most a few
     hundred rows); both scopes and all statistics are read from it.
     """
+    checkpoint_root(papers.sparkSession)
     prepared = filtered(prepared_papers(papers, lookup), dates, journals, num_authors, languages)
     counts = TR.monthly_counts(prepared)
     series = (TR.fill_months(counts, dates[0], dates[1]) if dates is not None
