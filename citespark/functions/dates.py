@@ -45,13 +45,20 @@ def four_digit_year(year: str | Column) -> Column:
     return F.when(y.rlike(r"^[0-9]{4}\z") & (y != "0000"), y.try_cast("int"))
 
 
-def assemble_date(year: str | Column, month: str | Column, day: str | Column) -> Column:
+def assemble_date(year: str | Column, month: str | Column, day: str | Column,
+                  as_reference: bool = False) -> Column:
     """Date from Year, Month and Day parts.
 
     The year must be four digits, else the result is null.  A month that is
     not recognised becomes January and then the day is ignored; a day that is
     not a real day of that month becomes the 1st.
+
+    ``as_reference`` reproduces the original tool's length tests: a numeric
+    month or day must be a single character (1-9), so ``07`` or ``12`` as a
+    month gives January 1 and any two-character day gives the 1st.
     """
+    if as_reference:
+        return _assemble_reference(year, month, day)
     y = four_digit_year(year)
     m = month_number(month)
     d_text = strip(day)
@@ -61,16 +68,29 @@ def assemble_date(year: str | Column, month: str | Column, day: str | Column) ->
                                               F.when(day_ok, d).otherwise(F.lit(1))))
 
 
-def medline_date(text: str | Column) -> Column:
+def _assemble_reference(year, month, day) -> Column:
+    y = four_digit_year(year)
+    m_text = lower_strip(month)
+    d_text = lower_strip(day)
+    m = (F.when(m_text.rlike(r"^[1-9]\z"), m_text.try_cast("int"))
+         .when(~m_text.rlike(r"^[0-9]+\z"), F.try_element_at(_month_map(), m_text)))
+    d = F.when(d_text.rlike(r"^[1-9]\z"), d_text.try_cast("int"))
+    return F.when(y.isNotNull(), F.make_date(y, F.coalesce(m, F.lit(1)),
+                                              F.when(m.isNotNull(), F.coalesce(d, F.lit(1))).otherwise(F.lit(1))))
+
+
+def medline_date(text: str | Column, as_reference: bool = False) -> Column:
     """Date from free text such as ``2019 Dec-2020 Jan`` or ``Spring 2020``.
 
     The first run of four digits is the year; the first three letters of the
     first word give the month (or season), else January; the day is the 1st.
+    ``as_reference`` keeps the original tool's result, which never used the
+    month: January of the year.
     """
     t = col(text)
     year = F.regexp_extract(t, r"([0-9]{4})", 1)
     word = F.lower(F.substring(F.regexp_extract(t, r"(\p{L}+)", 1), 1, 3))
-    month = F.coalesce(F.try_element_at(_month_map(), word), F.lit(1))
+    month = F.lit(1) if as_reference else F.coalesce(F.try_element_at(_month_map(), word), F.lit(1))
     return F.when((year != "") & (year != "0000"), F.make_date(year.try_cast("int"), month, F.lit(1)))
 
 
@@ -79,13 +99,19 @@ def medline_date(text: str | Column) -> Column:
 LOOSE_DATE = r"^([0-9]{4})[ -/]*?([0-9]{1,2})[ -/]*?([0-9]{1,2})\z"
 
 
-def clean_date_text(text: str | Column) -> Column:
-    """Loose date text to ``YYYY/MM/DD`` when it is a real calendar date, else null."""
+def clean_date_text(text: str | Column, as_reference: bool = False) -> Column:
+    """Loose date text to ``YYYY/MM/DD`` when it is a real calendar date, else null.
+
+    ``as_reference`` keeps the original tool's calendar, which rejected
+    February 29 in every year.
+    """
     t = col(text)
     ok = t.rlike(LOOSE_DATE)
     y = F.regexp_extract(t, LOOSE_DATE, 1).try_cast("int")
     m = F.regexp_extract(t, LOOSE_DATE, 2).try_cast("int")
     d = F.regexp_extract(t, LOOSE_DATE, 3).try_cast("int")
     valid = (ok & (y >= 1) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= days_in_month(y, m)))
+    if as_reference:
+        valid = valid & ~((m == 2) & (d == 29))
     return F.when(F.coalesce(valid, F.lit(False)),
                   F.format_string("%04d/%02d/%02d", y, m, d))

@@ -27,29 +27,29 @@ def _keep(df: DataFrame) -> list[Column]:
 
 # ---------------------------------------------------------------- dates
 
-def journal_date() -> Column:
+def journal_date(as_reference: bool = False) -> Column:
     p = _mc("Article.Journal.JournalIssue.PubDate")
-    return dates.assemble_date(p["Year"], p["Month"], p["Day"])
+    return dates.assemble_date(p["Year"], p["Month"], p["Day"], as_reference)
 
 
-def publication_date() -> Column:
+def publication_date(as_reference: bool = False) -> Column:
     """Journal date, else the free-text MedlineDate, else the first ArticleDate."""
     p = _mc("Article.Journal.JournalIssue.PubDate")
     first_article = F.get(_mc("Article.ArticleDate"), 0)
     return F.coalesce(
-        journal_date(),
-        F.when(dates.four_digit_year(p["Year"]).isNull(), dates.medline_date(p["MedlineDate"])),
-        dates.assemble_date(first_article["Year"], first_article["Month"], first_article["Day"]))
+        journal_date(as_reference),
+        F.when(dates.four_digit_year(p["Year"]).isNull(), dates.medline_date(p["MedlineDate"], as_reference)),
+        dates.assemble_date(first_article["Year"], first_article["Month"], first_article["Day"], as_reference))
 
 
-def assemble_dates(citations: DataFrame) -> DataFrame:
+def assemble_dates(citations: DataFrame, as_reference: bool = False) -> DataFrame:
     """Date built from each citation's journal Year, Month and Day parts."""
-    return citations.select(*_keep(citations), journal_date().alias("pubdate"))
+    return citations.select(*_keep(citations), journal_date(as_reference).alias("pubdate"))
 
 
-def resolve_pubdates(citations: DataFrame) -> DataFrame:
+def resolve_pubdates(citations: DataFrame, as_reference: bool = False) -> DataFrame:
     """Publication date with the free-text and article-date fallbacks."""
-    return citations.select(*_keep(citations), publication_date().alias("pubdate"))
+    return citations.select(*_keep(citations), publication_date(as_reference).alias("pubdate"))
 
 
 # ---------------------------------------------------------------- authors
@@ -71,16 +71,16 @@ def normalize_authors(citations: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- journal
 
-def volume_issue() -> tuple[Column, Column, Column]:
+def volume_issue(as_reference: bool = False) -> tuple[Column, Column, Column]:
     ji = _mc("Article.Journal.JournalIssue")
     vol = journal.split_number(ji["Volume"])
     iss = journal.split_number(ji["Issue"])
-    return vol, iss, journal.shared_qualifier(vol, iss)
+    return vol, iss, journal.shared_qualifier(vol, iss, ji["Volume"] if as_reference else None)
 
 
-def split_volume_issue(citations: DataFrame) -> DataFrame:
+def split_volume_issue(citations: DataFrame, as_reference: bool = False) -> DataFrame:
     """Volume and issue numbers and the paper's one qualifier pair."""
-    vol, iss, q = volume_issue()
+    vol, iss, q = volume_issue(as_reference)
     return citations.select(*_keep(citations), vol["number"].alias("volume"),
                             iss["number"].alias("issue"), q["other_type"].alias("other_type"),
                             q["other_val"].alias("other_val"))
@@ -115,14 +115,14 @@ def extract_article(citations: DataFrame) -> DataFrame:
                             _mc("Article.Language").alias("language"))
 
 
-def page_range() -> Column:
+def page_range(as_reference: bool = False) -> Column:
     pg = _mc("Article.Pagination")
-    return F.when(pg.isNotNull(), journal.pages(pg["StartPage"], pg["EndPage"], pg["MedlinePgn"]))
+    return F.when(pg.isNotNull(), journal.pages(pg["StartPage"], pg["EndPage"], pg["MedlinePgn"], as_reference))
 
 
-def extract_pages(citations: DataFrame) -> DataFrame:
+def extract_pages(citations: DataFrame, as_reference: bool = False) -> DataFrame:
     """Start and end page, falling back to the free-text page string."""
-    pr = page_range()
+    pr = page_range(as_reference)
     return citations.select(*_keep(citations), pr["page_start"].alias("page_start"),
                             pr["page_end"].alias("page_end"))
 
@@ -166,15 +166,19 @@ def accepted_citations(citations: DataFrame) -> DataFrame:
     return citations.where(reject_reason().isNull())
 
 
-def paper_record_columns() -> list[Column]:
-    """The fifteen paper-record columns computed from one citation."""
+def paper_record_columns(as_reference: bool = False) -> list[Column]:
+    """The fifteen paper-record columns computed from one citation.
+
+    ``as_reference`` reproduces the original tool's date, qualifier and page
+    quirks (see the rule functions); the default gives the intended values.
+    """
     j = _mc("Article.Journal")
-    vol, iss, q = volume_issue()
-    pr = page_range()
+    vol, iss, q = volume_issue(as_reference)
+    pr = page_range(as_reference)
     return [
         valid_pmid().alias("pmid"),
         lower_strip(_mc("Article.ArticleTitle")).alias("title"),
-        publication_date().alias("pubdate"),
+        publication_date(as_reference).alias("pubdate"),
         author_array().alias("authors"),
         keyword_set().alias("keywords"),
         lower_strip(j["Title"]).alias("journal"),
@@ -190,6 +194,8 @@ def paper_record_columns() -> list[Column]:
     ]
 
 
-def normalize_citations(citations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def normalize_citations(citations: DataFrame, keep: tuple[str, ...] = (),
+                        as_reference: bool = False) -> DataFrame:
     """Accepted citations as fifteen-column paper records (one narrow stage)."""
-    return accepted_citations(citations).select(*[F.col(c) for c in keep], *paper_record_columns())
+    return accepted_citations(citations).select(*[F.col(c) for c in keep],
+                                                *paper_record_columns(as_reference))

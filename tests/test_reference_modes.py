@@ -1,0 +1,81 @@
+"""``as_reference`` reproduces the original tool's values on literal cases."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from citespark.functions.dates import assemble_date, clean_date_text, medline_date
+from citespark.functions.ids import clean_id
+from citespark.functions.journal import pages
+from citespark.operators import citations as C
+from citespark.operators import trends as TR
+
+D = dt.date
+
+
+def _eval(spark, rows, schema, expr):
+    return [r[0] for r in spark.createDataFrame(rows, schema).select(expr).collect()]
+
+
+def test_partial_dates_both_modes(spark):
+    rows = [("2020", "Mar", "5"), ("2020", "Mar", "05"), ("2020", "07", "19"), ("2020", "7", None),
+            ("2020", "Win", None), ("2020", "March", "5"), ("2021", "Feb", "31"), ("20", "Mar", "5")]
+    schema = "y string, m string, d string"
+    default = _eval(spark, rows, schema, assemble_date(F.col("y"), F.col("m"), F.col("d")))
+    reference = _eval(spark, rows, schema, assemble_date(F.col("y"), F.col("m"), F.col("d"), True))
+    assert default == [D(2020, 3, 5), D(2020, 3, 5), D(2020, 7, 19), D(2020, 7, 1), D(2020, 11, 1),
+                       D(2020, 1, 1), D(2021, 2, 1), None]
+    assert reference == [D(2020, 3, 5), D(2020, 3, 1), D(2020, 1, 1), D(2020, 7, 1), D(2020, 11, 1),
+                         D(2020, 1, 1), D(2021, 2, 1), None]
+
+
+def test_free_text_dates_both_modes(spark):
+    rows = [("2020 Jul-Aug",), ("2019 Dec-2020 Jan",), ("Spring 2020",)]
+    assert _eval(spark, rows, "t string", medline_date(F.col("t"))) == [D(2020, 7, 1), D(2019, 12, 1), D(2020, 3, 1)]
+    assert _eval(spark, rows, "t string", medline_date(F.col("t"), True)) == [D(2020, 1, 1), D(2019, 1, 1),
+                                                                            D(2020, 1, 1)]
+
+
+def test_pages_both_modes(spark):
+    rows = [("10", "19", None), ("e5", None, None), (None, None, "123-9"), (None, None, "e12345"),
+            (None, None, "12"), (None, None, "S12-S19"), (None, None, "1-5; quiz 6")]
+    schema = "s string, e string, p string"
+    default = [tuple(x) for x in _eval(spark, rows, schema, pages(F.col("s"), F.col("e"), F.col("p")))]
+    reference = [tuple(x) for x in _eval(spark, rows, schema, pages(F.col("s"), F.col("e"), F.col("p"), True))]
+    assert default == [("10", "19"), ("e5", "e5"), ("123", "9"), ("e12345", "e12345"), ("12", "12"),
+                       ("S12", "S19"), (None, None)]
+    assert reference == [("10", "19"), ("e5", "e5"), ("123", "9"), ("e123", "5"), (None, None),
+                         (None, None), (None, None)]
+
+
+def test_ids_and_text_dates_reference(spark):
+    ids = [("007",), ("0",), ("123456789",), ("12a",), ("-5",)]
+    assert _eval(spark, ids, "t string", clean_id(F.col("t"), True)) == [7, None, None, None, -5]
+    assert _eval(spark, ids, "t string", clean_id(F.col("t"))) == [7, None, None, None, None]
+    leap = [("2020/02/29",), ("2020-1-5",)]
+    assert _eval(spark, leap, "t string", clean_date_text(F.col("t"), True)) == [None, "2020/01/05"]
+    assert _eval(spark, leap, "t string", clean_date_text(F.col("t"))) == ["2020/02/29", "2020/01/05"]
+
+
+def test_qualifier_overwrite_reference(spark):
+    # A made-up citation: plain volume, supplement issue.
+    schema = ("MedlineCitation struct<Article: struct<Journal: struct<JournalIssue: "
+              "struct<Volume: string, Issue: string>>>>")
+    issue = {"Volume": "12", "Issue": "Suppl 2"}
+    df = spark.createDataFrame([({"Article": {"Journal": {"JournalIssue": issue}}},)], schema)
+    d = C.split_volume_issue(df.withColumn("MedlineCitation", F.col("MedlineCitation").withField(
+        "PMID", F.lit("1")))).first()
+    r = C.split_volume_issue(df.withColumn("MedlineCitation", F.col("MedlineCitation").withField(
+        "PMID", F.lit("1"))), as_reference=True).first()
+    assert (d.volume, d.issue, d.other_type, d.other_val) == (12, None, "Supplement", "2")
+    assert (r.volume, r.issue, r.other_type, r.other_val) == (12, None, None, None)
+
+
+def test_month_range_and_languages_reference(spark):
+    counts = spark.createDataFrame([(D(2020, 3, 1), 2)], "month date, n_papers bigint")
+    assert TR.fill_months(counts, "2020-02-15", "2020-04-03").count() == 3
+    assert [r.month for r in TR.fill_months(counts, "2020-02-15", "2020-04-03", True).orderBy("month").collect()] \
+        == [D(2020, 3, 1), D(2020, 4, 1)]
+    papers = spark.createDataFrame([(1, ["Greek, Modern (1453-)"]), (2, ["English"])], "pmid long, language array<string>")
+    assert TR.filter_languages(papers, ["Greek"]).count() == 0
+    assert [r.pmid for r in TR.filter_languages(papers, ["Greek"], True).collect()] == [1]
