@@ -397,3 +397,23 @@ def journal_paper_counts_job(spark, root):
 
 def trend_report_job(spark, root):
     return P.trend_report(exports(spark, root), lookup(spark, root))
+
+
+def filtered_trend_report_job(spark, root):
+    """The dashboard numbers with all four filters set: the two busiest
+    journals, the date window, 2 to 5 authors, English or French."""
+    papers = exports(spark, root)
+    journals = [r.journal for r in busiest_journals(papers, 2).collect()]
+    return P.trend_report(papers, lookup(spark, root), dates=(WINDOW_START, WINDOW_END),
+                          journals=journals, num_authors=AUTHOR_RANGE, languages=LANGUAGES)
+
+
+def store_and_search_authors_job(spark, root):
+    """Reshape the export, store the three tables under custom names, then
+    answer every author query from the stored tables."""
+    target = scratch_path(spark, "author-search-store")
+    names = {"papers": "papers_store", "authors": "authors_store", "pairs": "pairs_store"}
+    found = P.load_and_search(exports(spark, root), lookup(spark, root),
+                              table(spark, root, "author_queries"), target, names)
+    return found.select("query_id", "fullname", "firstauthor", "pmid", "title", "pubdate",
+                        "journal", "numauthors")

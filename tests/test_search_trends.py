@@ -163,3 +163,18 @@ def test_monthly_counts_brute_force(spark, sf001):
                 seen.add((m, r["pmid"]))
                 want[m] = want.get(m, 0) + 1
     assert got == want
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from citespark.operators import tables as TB
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    for n in ("1", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        papers = J.exports(spark, sf001).repartition(int(n) + 2)
+        rows = J.A.author_rows(papers, J.lookup(spark, sf001))
+        results.append((sorted(map(tuple, TR.monthly_counts(papers).collect())),
+                        sorted(map(tuple, TB.authors_table(rows).collect()), key=str),
+                        sorted(map(tuple, TB.author_paper_counts(TB.pairs_table(rows)).collect()))))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
