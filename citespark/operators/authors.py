@@ -108,13 +108,22 @@ def _translate_by_join(papers: DataFrame, lookup: DataFrame, column: str) -> Dat
     return out.drop("_rid", "_pairs")
 
 
+def prepare_records(papers: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Blanks filled, authors labelled and counted, languages named; one row per record."""
+    return translate_languages(with_author_count(fill_blanks(papers)), lookup)
+
+
 def author_rows(papers: DataFrame, lookup: DataFrame) -> DataFrame:
     """Paper records to labelled, counted, translated rows, one per author.
 
     Every step is per record, so the whole job is one narrow stage ending in
     the explode; nothing is shuffled.
     """
-    p = translate_languages(with_author_count(fill_blanks(papers)), lookup)
+    return rows_from_prepared(prepare_records(papers, lookup))
+
+
+def rows_from_prepared(p: DataFrame) -> DataFrame:
+    """One row per author of already prepared records."""
     paper_cols = [c for c in p.columns if c not in ("authors", "numauthors")]
     # The resolved list always holds at least one entry.  ``inline_outer``
     # is used because the plain generator makes the optimizer infer a

@@ -171,8 +171,7 @@ def load_author_store_job(spark, root):
 # ---------------------------------------------------------------- author search
 
 def _store(spark, root):
-    r = rows(spark, root)
-    return TB.papers_table(r), TB.authors_table(r), TB.pairs_table(r)
+    return P.store_tables(exports(spark, root), lookup(spark, root))
 
 
 def match_authors_job(spark, root):

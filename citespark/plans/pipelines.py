@@ -38,15 +38,23 @@ def harvest(citations: DataFrame, keyword: str, start, end,
     return CSV.read_papers_csv(citations.sparkSession, path)
 
 
-def store_tables(papers: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def store_tables(papers: DataFrame, lookup: DataFrame,
+                 materialize: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Typed paper records to the (papers, authors, pairs) tables.
 
+    The prepared records (one row per paper, literals decoded, authors
+    resolved) feed all three tables, so with ``materialize`` they are
+    checkpointed once to the shared checkpoint folder instead of being
+    decoded three times; that also cuts the lineage the three writes share.
     The paper table comes from the records themselves (no explode); only the
     author and pair tables need one row per author.
     """
-    rows = A.author_rows(papers, lookup)
-    return (TB.papers_from_records(prepared_papers(papers, lookup)),
-            TB.authors_table(rows), TB.pairs_table(rows))
+    prepared = A.prepare_records(papers, lookup)
+    if materialize:
+        checkpoint_root(papers.sparkSession)
+        prepared = prepared.checkpoint()
+    rows = A.rows_from_prepared(prepared)
+    return TB.papers_from_records(prepared), TB.authors_table(rows), TB.pairs_table(rows)
 
 
 def load_author_store(papers: DataFrame, lookup: DataFrame, root: str,
@@ -67,7 +75,7 @@ def load_and_search(papers: DataFrame, lookup: DataFrame, queries: DataFrame, ro
 
 def prepared_papers(papers: DataFrame, lookup: DataFrame) -> DataFrame:
     """Records with blanks filled, authors resolved and counted, languages named."""
-    return A.translate_languages(A.with_author_count(A.fill_blanks(papers)), lookup)
+    return A.prepare_records(papers, lookup)
 
 
 def filtered(papers: DataFrame, dates=None, journals=None, num_authors=None, languages=None) -> DataFrame:
