@@ -44,9 +44,26 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal the rows round-robin over every core when the scan has fewer splits.
+
+    Cleaning a citation, decoding an export row or parsing an XML fragment
+    costs far more CPU than reading it, and a compact file can be a single
+    split.  A large table already has at least one split per core, and then
+    nothing is shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
+def raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A raw input table whose rows each need heavy cleaning (see :func:`spread_rows`)."""
+    return spread_rows(table(spark, root, name))
+
+
 def exports(spark: SparkSession, root: str) -> DataFrame:
     """Typed paper records of the interchange rows."""
-    return X.typed_papers(table(spark, root, "paper_exports"))
+    return X.typed_papers(raw_table(spark, root, "paper_exports"))
 
 
 def lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +157,7 @@ def typed_exports_job(spark, root):
 
 
 def decode_nested_job(spark, root):
-    return X.decode_nested(table(spark, root, "paper_exports"))
+    return X.decode_nested(raw_table(spark, root, "paper_exports"))
 
 
 def write_papers_csv_job(spark, root):
@@ -228,7 +245,7 @@ def request_match_counts_job(spark, root):
 
 def fetch_and_normalize_job(spark, root):
     """Papers for every requested ID list, from the latest fetched versions."""
-    papers = C.normalize_citations(V.latest_citations(table(spark, root, "citations")))
+    papers = C.normalize_citations(V.latest_citations(_citations(spark, root)))
     return S.fetch_by_ids(papers, table(spark, root, "fetch_lists"))
 
 
@@ -246,7 +263,7 @@ def top_matches_job(spark, root):
 
 
 def harvest_papers_job(spark, root):
-    citations = table(spark, root, "citations")
+    citations = _citations(spark, root)
     papers = C.normalize_citations(citations)
     target = scratch_path(spark, "harvest")
     return P.harvest(citations, top_keyword(papers), WINDOW_START, WINDOW_END, TOP_N, target)
@@ -261,7 +278,7 @@ def keyword_monthly_trend_job(spark, root):
 # ---------------------------------------------------------------- citations
 
 def _citations(spark, root):
-    return table(spark, root, "citations")
+    return raw_table(spark, root, "citations")
 
 
 def assemble_dates_job(spark, root):
@@ -319,7 +336,7 @@ def latest_citations_job(spark, root):
 
 
 def reject_xml_records_job(spark, root):
-    return XML.reject_xml_records(table(spark, root, "medline_xml"))
+    return XML.reject_xml_records(raw_table(spark, root, "medline_xml"))
 
 
 # ---------------------------------------------------------------- trends

@@ -32,8 +32,12 @@ def root_name(xml: Column) -> Column:
 def parse_fragments(fragments: DataFrame, xml_col: str = "xml") -> DataFrame:
     """Parse every fragment; adds ``_root``, ``MedlineCitation`` and ``_corrupt_record``."""
     parsed = F.from_xml(F.col(xml_col), PUBMED_ARTICLE_DDL, XML_OPTIONS)
-    return (fragments.withColumn("_root", root_name(F.col(xml_col)))
-            .withColumn("_p", parsed)
+    # The parse is the output of a one-row generator.  A filter on its fields
+    # then stays above it; from a plain projection the optimizer would copy
+    # the whole parse into every branch of a pushed-down predicate and parse
+    # each fragment many times.
+    one = F.array(F.struct(root_name(F.col(xml_col)).alias("_root"), parsed.alias("_p")))
+    return (fragments.select("*", F.inline_outer(one))
             .withColumn("MedlineCitation", F.col("_p.MedlineCitation"))
             .withColumn("_corrupt_record", F.col("_p._corrupt_record")).drop("_p"))
 
