@@ -13,8 +13,10 @@ from citespark.functions.names import LABELS
 from citespark.functions.text import lower_strip
 
 DEFAULT_MAX_RETURNS = 200_000
-#: Largest number of requests without any word character that is broadcast.
-BARE_BROADCAST_LIMIT = 10_000
+#: Largest number of search requests sent to every task by the many-request match.
+REQUESTS_BROADCAST_LIMIT = 100_000
+#: One character that is neither a word character nor white space.
+MARK = r"[^\p{L}\p{N}_\s]"
 
 
 def _as_date(d: str | dt.date) -> dt.date:
@@ -118,6 +120,13 @@ def _probe(term: Column) -> Column:
     return F.substring(longest, 1, 3)
 
 
+#: Largest number of (query, field, term) rows sent to every task for the
+#: author match.  Beyond it Spark plans the join itself, with skew handling.
+TERMS_BROADCAST_LIMIT = 200_000
+#: Pseudo-field every author has (value ''), used by queries without terms.
+_EVERY = "_every"
+
+
 def match_authors(authors: DataFrame, queries: DataFrame) -> DataFrame:
     """Authors matching each query's terms: OR over present terms, SQL LIKE on
     the lowercased field (``%``, ``_`` wildcards), no terms matching everyone.
@@ -126,29 +135,35 @@ def match_authors(authors: DataFrame, queries: DataFrame) -> DataFrame:
     The substring test has no equality key, so candidates are found with an
     n-gram equi-join: each term contributes one literal probe of up to three
     characters, and each author field is expanded into its 1-, 2- and
-    3-character grams.  Only terms made of wildcards alone, and queries
-    without terms, pair with every author; that is their result, not a
-    cartesian search.  The exact LIKE is applied to the candidates.
+    3-character grams plus the empty gram.  A term made of wildcards alone
+    probes with the empty gram, and a query without terms becomes one such
+    term on a pseudo-field every author has, so one join serves every case.
+    The term rows are few and sent to every task (after a size check), so
+    the author grams are never shuffled and a gram shared by a third of all
+    authors costs no more than a rare one.  The exact LIKE is applied to the
+    candidates.
     """
     eligible = authors.where(~F.col("last").isin(*LABELS) | F.col("last").isNull())
-    terms = _term_rows(queries).withColumn("probe", _probe(F.col("term")))
+    present = _term_rows(queries)
+    no_terms = (queries.select("query_id")
+                .join(present.select("query_id").distinct(), "query_id", "left_anti")
+                .select("query_id", F.lit(_EVERY).alias("field"), F.lit("%").alias("term")))
+    terms = present.unionByName(no_terms).withColumn("probe", _probe(F.col("term")))
+    if terms.limit(TERMS_BROADCAST_LIMIT + 1).count() <= TERMS_BROADCAST_LIMIT:
+        terms = F.broadcast(terms)
     fields = eligible.select(
         "fullname", "first", "last", "initials",
         F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.lower(F.col(f)).alias("value"))
-                            for f in ("first", "last", "initials")])))
-    fields = fields.where(F.col("value").isNotNull())
-    grams = fields.select("*", F.explode_outer(F.array_distinct(F.concat(
-        _grams(F.col("value"), 1), _grams(F.col("value"), 2), _grams(F.col("value"), 3)))).alias("probe")) \
-        .where(F.col("probe").isNotNull())
-    probed = terms.where(F.col("probe") != "").join(grams, ["field", "probe"])
-    open_terms = terms.where(F.col("probe") == "").join(fields, ["field"])
+                            for f in ("first", "last", "initials")],
+                         F.struct(F.lit(_EVERY).alias("field"), F.lit("").alias("value")))))
+    grams = (fields.where(F.col("value").isNotNull())
+             .select("*", F.explode(F.array_distinct(F.concat(
+                 F.array(F.lit("")), _grams(F.col("value"), 1), _grams(F.col("value"), 2),
+                 _grams(F.col("value"), 3)))).alias("probe")))
     cols = ["query_id", "fullname", "first", "last", "initials"]
-    hits = (probed.select(*cols, "value", "term").unionByName(open_terms.select(*cols, "value", "term"))
+    return (grams.join(terms, ["field", "probe"])
             .where(F.like(F.col("value"), _like_pattern(F.col("term"))))
-            .select(*cols))
-    no_terms = queries.join(_term_rows(queries).select("query_id").distinct(), "query_id", "left_anti")
-    everyone = no_terms.select("query_id").crossJoin(eligible.select("fullname", "first", "last", "initials"))
-    return hits.unionByName(everyone).dropDuplicates(["query_id", "fullname"])
+            .select(*cols).distinct())
 
 
 def author_papers(matched: DataFrame, pairs: DataFrame, papers: DataFrame) -> DataFrame:
@@ -186,41 +201,55 @@ def _doc_tokens(papers: DataFrame) -> DataFrame:
             .where(F.col("token").isNotNull()))
 
 
+def _doc_marks(papers: DataFrame) -> DataFrame:
+    """Distinct ``(pmid, pubdate, mark)``: every character of title, abstract
+    and keywords that is neither a word character nor white space."""
+    def marks(c):
+        return F.coalesce(F.regexp_extract_all(F.lower(c), F.lit(MARK), 0), F.array().cast("array<string>"))
+    every = F.array_distinct(F.concat(
+        marks(F.col("title")), marks(F.col("abstract")),
+        F.coalesce(F.flatten(F.transform("keywords", marks)), F.array().cast("array<string>"))))
+    return papers.select("pmid", "pubdate", F.explode(every).alias("mark"))
+
+
 def request_matches(papers: DataFrame, requests: DataFrame) -> DataFrame:
     """Distinct ``(request_id, pmid)`` for every paper each request matches.
 
     ``requests`` has ``request_id``, a normalized ``keyword`` and dates
     ``start``/``end``.  Matching is the keyword rule of :func:`search_papers`.
     Requests and papers have no equality key, so the work is an inverted-index
-    join on word tokens: a whole-word occurrence of a keyword always covers
-    each of its word runs as a complete token.  A one-word keyword is matched
-    exactly by its token; a phrase joins on its first word run and the
-    candidates are verified with the full pattern; a keyword without any word
-    character (rare) is verified against every paper in its date range.
+    join: a whole-word occurrence of a keyword always covers each of its word
+    runs as a complete token.  A one-word keyword is matched exactly by its
+    token; a phrase joins on its first word run and the candidates are
+    verified with the full pattern.  A keyword without any word character
+    joins on its first other non-space character, which every matching paper
+    contains, and is verified the same way.
+
+    The request side is small; after a size check it is sent to every task,
+    so the token rows are never shuffled and a token found in a third of all
+    papers costs no more than a rare one.  Past the limit Spark plans the
+    joins itself, with skew handling.
     """
     docs = papers.where(F.col("pmid").isNotNull() & F.col("pubdate").isNotNull())
     req = requests.select("request_id", "keyword", "start", "end",
                           F.regexp_extract("keyword", f"({S.WORD_CHAR}+)", 1).alias("probe"))
+    if req.limit(REQUESTS_BROADCAST_LIMIT + 1).count() <= REQUESTS_BROADCAST_LIMIT:
+        req = F.broadcast(req)
     single = req.where(F.col("keyword").rlike(f"^{S.WORD_CHAR}+\\z"))
     phrase = req.where(~F.col("keyword").rlike(f"^{S.WORD_CHAR}+\\z") & (F.col("probe") != ""))
-    bare = req.where(F.col("probe") == "")
+    bare = (req.where(F.col("probe") == "")
+            .withColumn("probe", F.regexp_extract("keyword", f"({MARK})", 1)))
     tokens = _doc_tokens(docs)
     in_range = F.col("pubdate").between(F.col("start"), F.col("end"))
 
     exact = (tokens.join(single, tokens["token"] == single["keyword"])
              .where(in_range).select("request_id", "pmid"))
-    cand = (tokens.join(phrase, tokens["token"] == phrase["probe"]).where(in_range)
-            .select("request_id", "pmid", "keyword", "start", "end").distinct())
-    to_verify = cand
-    n_bare = bare.limit(BARE_BROADCAST_LIMIT + 1).count()
-    if n_bare:
-        # No word run to join on: every paper in range is a candidate.  The
-        # few such requests travel to every task; past the limit the pairing
-        # is left to Spark's own join choice.
-        side = bare.select("request_id", "keyword", "start", "end")
-        side = F.broadcast(side) if n_bare <= BARE_BROADCAST_LIMIT else side
-        to_verify = cand.unionByName(docs.select("pmid").distinct().crossJoin(side))
-    verified = (to_verify.join(docs.select("pmid", "pubdate", "title", "abstract", "keywords"), "pmid")
+    by_word = tokens.join(phrase, tokens["token"] == phrase["probe"]).where(in_range)
+    marks = _doc_marks(docs)
+    by_mark = marks.join(bare, marks["mark"] == bare["probe"]).where(in_range)
+    cand = (by_word.select("request_id", "pmid", "keyword", "start", "end")
+            .unionByName(by_mark.select("request_id", "pmid", "keyword", "start", "end")).distinct())
+    verified = (cand.join(docs.select("pmid", "pubdate", "title", "abstract", "keywords"), "pmid")
                 .where(in_range)
                 .where(S.score("title", "abstract", "keywords", S.phrase_pattern_col(F.col("keyword"))) > 0)
                 .select("request_id", "pmid"))

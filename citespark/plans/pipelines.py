@@ -11,7 +11,7 @@ from citespark.operators import tables as TB
 from citespark.operators import trends as TR
 from citespark.operators.citations import normalize_citations
 from citespark.operators.versions import latest_citations
-from citespark.session import checkpoint_root
+from citespark.session import checkpoint_root, scratch_path
 from citespark.sources import csv as CSV
 from citespark.sources.store import read_tables, write_tables
 
@@ -38,21 +38,29 @@ def harvest(citations: DataFrame, keyword: str, start, end,
     return CSV.read_papers_csv(citations.sparkSession, path)
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def store_tables(papers: DataFrame, lookup: DataFrame,
                  materialize: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Typed paper records to the (papers, authors, pairs) tables.
 
     The prepared records (one row per paper, literals decoded, authors
-    resolved) feed all three tables, so with ``materialize`` they are
-    checkpointed once to the shared checkpoint folder instead of being
-    decoded three times; that also cuts the lineage the three writes share.
-    The paper table comes from the records themselves (no explode); only the
-    author and pair tables need one row per author.
+    resolved) feed all three tables, so with ``materialize`` they are written
+    once as a Parquet table in the shared checkpoint folder and read back,
+    instead of being decoded three times.  That cuts the lineage the three
+    tables share, survives lost executors, computes the records once (an
+    eager ``checkpoint()`` computes them twice) and lets each table read only
+    its own columns.  The paper table comes from the records themselves (no
+    explode); only the author and pair tables need one row per author.
     """
     prepared = A.prepare_records(papers, lookup)
     if materialize:
-        checkpoint_root(papers.sparkSession)
-        prepared = prepared.checkpoint()
+        prepared = materialized(prepared, "prepared-records")
     rows = A.rows_from_prepared(prepared)
     return TB.papers_from_records(prepared), TB.authors_table(rows), TB.pairs_table(rows)
 

@@ -49,7 +49,7 @@ def test_phrase_rules(spark):
     assert got == {1: 0, 2: 2}
 
 
-def test_request_matches_brute_force(spark, sf001):
+def test_request_matches_brute_force(spark, sf001, monkeypatch):
     papers = J.exports(spark, sf001)
     rows = _typed_rows(spark, sf001)
     kw = J.top_keyword(papers)
@@ -60,8 +60,13 @@ def test_request_matches_brute_force(spark, sf001):
     dated = [r for r in rows if r["pmid"] is not None and r["pubdate"] is not None and r["title"]]
     phrase = next(m.group(0) for r in dated for m in [re.search(r"\w+ \w+", r["title"].lower())] if m)
     reqs.append((6, phrase, D(1990, 1, 1), D(2030, 1, 1)))
+    # Made-up requests without any word character, some found in the text.
+    reqs += [(7, "&", D(1990, 1, 1), D(2030, 1, 1)), (8, "-", D(2005, 1, 1), D(2030, 1, 1)),
+             (9, ",", D(1990, 1, 1), D(2030, 1, 1)), (10, ". &", D(1990, 1, 1), D(2030, 1, 1))]
     rdf = spark.createDataFrame(reqs, "request_id long, keyword string, start date, end date")
     got = set(map(tuple, S.request_matches(papers, rdf).collect()))
+    monkeypatch.setattr(S, "REQUESTS_BROADCAST_LIMIT", 0)
+    assert set(map(tuple, S.request_matches(papers, rdf).collect())) == got
     want = set()
     for rid, k, lo, hi in reqs:
         for r in rows:
@@ -71,6 +76,7 @@ def test_request_matches_brute_force(spark, sf001):
                 want.add((rid, r["pmid"]))
     assert got == want
     assert any(x[0] == 6 for x in want)
+    assert any(x[0] in (7, 8, 9, 10) for x in want)
 
 
 def _like(value, term):
@@ -178,3 +184,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
                         sorted(map(tuple, TB.author_paper_counts(TB.pairs_table(rows)).collect()))))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_match_authors_without_broadcast(spark, sf0001, monkeypatch):
+    _, authors, _ = J._store(spark, sf0001)
+    queries = J.table(spark, sf0001, "author_queries")
+    cols = ("query_id", "fullname", "first", "last", "initials")
+    broadcast = set(map(tuple, S.match_authors(authors, queries).select(*cols).collect()))
+    monkeypatch.setattr(S, "TERMS_BROADCAST_LIMIT", 0)
+    shuffled = set(map(tuple, S.match_authors(authors, queries).select(*cols).collect()))
+    assert broadcast and shuffled == broadcast
