@@ -2,10 +2,15 @@
 
 All of them are narrow projections: they never shuffle, so they run at scan
 speed and stream through a cluster partition by partition.
+
+The rule columns depend only on their flag, so each is built once per process
+and reused: building one takes thousands of calls into the JVM.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +32,13 @@ def _keep(df: DataFrame) -> list[Column]:
 
 # ---------------------------------------------------------------- dates
 
+@cache
 def journal_date(as_reference: bool = False) -> Column:
     p = _mc("Article.Journal.JournalIssue.PubDate")
     return dates.assemble_date(p["Year"], p["Month"], p["Day"], as_reference)
 
 
+@cache
 def publication_date(as_reference: bool = False) -> Column:
     """Journal date, else the free-text MedlineDate, else the first ArticleDate."""
     p = _mc("Article.Journal.JournalIssue.PubDate")
@@ -54,6 +61,7 @@ def resolve_pubdates(citations: DataFrame, as_reference: bool = False) -> DataFr
 
 # ---------------------------------------------------------------- authors
 
+@cache
 def author_array() -> Column:
     return names.normalize_author_array(_mc("Article.AuthorList.Author"))
 
@@ -71,6 +79,7 @@ def normalize_authors(citations: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- journal
 
+@cache
 def volume_issue(as_reference: bool = False) -> tuple[Column, Column, Column]:
     ji = _mc("Article.Journal.JournalIssue")
     vol = journal.split_number(ji["Volume"])
@@ -102,6 +111,7 @@ def extract_journal(citations: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- article
 
+@cache
 def abstract_text() -> Column:
     sections = F.filter(_mc("Article.Abstract.AbstractText"), lambda s: s.isNotNull())
     return F.when(F.size(sections) > 0, F.array_join(sections, " "))
@@ -115,6 +125,7 @@ def extract_article(citations: DataFrame) -> DataFrame:
                             _mc("Article.Language").alias("language"))
 
 
+@cache
 def page_range(as_reference: bool = False) -> Column:
     pg = _mc("Article.Pagination")
     return F.when(pg.isNotNull(), journal.pages(pg["StartPage"], pg["EndPage"], pg["MedlinePgn"], as_reference))
@@ -127,6 +138,7 @@ def extract_pages(citations: DataFrame, as_reference: bool = False) -> DataFrame
                             pr["page_end"].alias("page_end"))
 
 
+@cache
 def keyword_set() -> Column:
     """All keywords of all lists, stripped, lowercased, distinct and sorted."""
     lists = _mc("KeywordList")
@@ -142,10 +154,12 @@ def collect_keywords(citations: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- validity
 
+@cache
 def valid_pmid() -> Column:
     return ids.clean_id(_mc("PMID"))
 
 
+@cache
 def reject_reason() -> Column:
     """First reason a parsed citation cannot become a paper record, else null."""
     p = strip(_mc("PMID"))
@@ -166,7 +180,8 @@ def accepted_citations(citations: DataFrame) -> DataFrame:
     return citations.where(reject_reason().isNull())
 
 
-def paper_record_columns(as_reference: bool = False) -> list[Column]:
+@cache
+def paper_record_columns(as_reference: bool = False) -> tuple[Column, ...]:
     """The fifteen paper-record columns computed from one citation.
 
     ``as_reference`` reproduces the original tool's date, qualifier and page
@@ -175,7 +190,7 @@ def paper_record_columns(as_reference: bool = False) -> list[Column]:
     j = _mc("Article.Journal")
     vol, iss, q = volume_issue(as_reference)
     pr = page_range(as_reference)
-    return [
+    return (
         valid_pmid().alias("pmid"),
         lower_strip(_mc("Article.ArticleTitle")).alias("title"),
         publication_date(as_reference).alias("pubdate"),
@@ -191,7 +206,7 @@ def paper_record_columns(as_reference: bool = False) -> list[Column]:
         abstract_text().alias("abstract"),
         q["other_type"].alias("other_type"),
         q["other_val"].alias("other_val"),
-    ]
+    )
 
 
 def normalize_citations(citations: DataFrame, keep: tuple[str, ...] = (),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,12 @@ def typed_papers(rows: DataFrame) -> DataFrame:
     nested cells are decoded literals, and empty cells are null.  One output
     row per input row, in a single narrow projection.
     """
+    return rows.select(*typed_columns())
+
+
+@cache
+def typed_columns() -> tuple[Column, ...]:
+    """The fifteen typing rules, built once per process (each takes many JVM calls)."""
     cols = {
         "pmid": integer_cell("pmid"),
         "pubdate": date_cell("pubdate"),
@@ -53,4 +61,4 @@ def typed_papers(rows: DataFrame) -> DataFrame:
         "issue": integer_cell("issue"),
         "language": decode_string_list(blank_to_null("language")),
     }
-    return rows.select(*[cols.get(c, blank_to_null(c)).alias(c) for c in PAPER_COLUMNS])
+    return tuple(cols.get(c, blank_to_null(c)).alias(c) for c in PAPER_COLUMNS)

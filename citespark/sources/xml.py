@@ -9,6 +9,8 @@ file is read by many tasks and one broken element never hides its neighbours.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,7 @@ def parse_fragments(fragments: DataFrame, xml_col: str = "xml") -> DataFrame:
             .withColumn("_corrupt_record", F.col("_p._corrupt_record")).drop("_p"))
 
 
+@cache
 def xml_reject_reason() -> Column:
     """First reason a parsed fragment is not a usable citation, else null."""
     well_formed = F.col("_corrupt_record").isNull() & (F.col("_root") != "")
