@@ -105,11 +105,10 @@ def _term_rows(queries: DataFrame) -> DataFrame:
 
 
 def _grams(text: Column, n: int) -> Column:
-    """All substrings of length ``n`` (characters) of the text."""
-    return F.when(F.length(text) >= n,
-                  F.transform(F.sequence(F.lit(1), F.length(text) - n + 1),
-                              lambda i: F.substring(text, i, n))) \
-        .otherwise(F.array().cast("array<string>"))
+    """All substrings of ``n`` characters of the text, from one regular
+    expression with a look-ahead group (it may add a few pieces that start
+    inside a surrogate pair; no probe equals those)."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), 1)
 
 
 def _probe(term: Column) -> Column:
