@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,9 +11,9 @@ from pyspark.sql import types as T
 from citespark.functions import names
 from citespark.functions.text import blank_to_null
 
-#: Largest language lookup that is shipped to every task as a literal map.
+#: Largest language lookup that is built into the plan as a constant map.
 #: Beyond it the codes are translated with a join instead.
-LOOKUP_BROADCAST_LIMIT = 100_000
+LOOKUP_CONSTANT_LIMIT = 10_000
 
 
 def fill_blanks(papers: DataFrame) -> DataFrame:
@@ -74,24 +76,30 @@ def flag_first_author(rows: DataFrame) -> DataFrame:
     return rows.withColumn("firstauthor", F.coalesce(F.col("order") == 1, F.lit(False)))
 
 
-def language_map(lookup: DataFrame) -> DataFrame:
-    """One-row DataFrame holding the code -> name map."""
-    entries = lookup.groupBy("code").agg(F.min("language").alias("language"))
-    return entries.agg(F.map_from_entries(F.collect_list(F.struct("code", "language"))).alias("_lang"))
+def language_entries(lookup: DataFrame) -> dict[str, str] | None:
+    """The code -> name pairs (least name for a repeated code), or None when
+    the lookup holds more than :data:`LOOKUP_CONSTANT_LIMIT` codes."""
+    entries = (lookup.where(F.col("code").isNotNull()).groupBy("code")
+               .agg(F.min("language").alias("language"))
+               .limit(LOOKUP_CONSTANT_LIMIT + 1).collect())
+    if len(entries) > LOOKUP_CONSTANT_LIMIT:
+        return None
+    return {r["code"]: r["language"] for r in entries}
 
 
 def translate_languages(papers: DataFrame, lookup: DataFrame, column: str = "language") -> DataFrame:
     """Replace codes by names, keeping order, repeats and unknown codes.
 
-    A lookup of bounded size (checked) travels to every task as one map in
-    a one-row broadcast; a larger one is joined on the code instead.
+    A lookup of bounded size (checked) becomes one constant map in the plan,
+    so translating is a projection: no join, nothing recomputed per streaming
+    batch.  A larger lookup is joined on the code instead.
     """
-    if lookup.limit(LOOKUP_BROADCAST_LIMIT + 1).count() <= LOOKUP_BROADCAST_LIMIT:
-        m = F.broadcast(language_map(lookup))
-        out = papers.crossJoin(m).withColumn(
-            column, F.transform(F.col(column), lambda c: F.coalesce(F.try_element_at(F.col("_lang"), c), c)))
-        return out.drop("_lang")
-    return _translate_by_join(papers, lookup, column)
+    entries = language_entries(lookup)
+    if entries is None:
+        return _translate_by_join(papers, lookup, column)
+    names_ = F.from_json(F.lit(json.dumps(entries)), "map<string,string>")
+    return papers.withColumn(
+        column, F.transform(F.col(column), lambda c: F.coalesce(F.try_element_at(names_, c), c)))
 
 
 def _translate_by_join(papers: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
