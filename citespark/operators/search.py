@@ -60,7 +60,12 @@ def top_matches(papers: DataFrame, keyword: str, start, end,
     """
     if max_returns < 1:
         raise ValueError("max_returns must be at least 1")
-    best = best_score_per_paper(search_papers(papers, keyword, start, end))
+    return rank_matches(search_papers(papers, keyword, start, end), max_returns)
+
+
+def rank_matches(matches: DataFrame, max_returns: int) -> DataFrame:
+    """``rank``, ``pmid``, ``score`` of the best ``max_returns`` scored matches."""
+    best = best_score_per_paper(matches)
     top = best.orderBy(F.desc("score"), F.asc("pmid")).limit(max_returns)
     w = Window.orderBy(F.desc("score"), F.asc("pmid"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "pmid", "score")

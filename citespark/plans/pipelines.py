@@ -11,7 +11,7 @@ from citespark.operators import tables as TB
 from citespark.operators import trends as TR
 from citespark.operators.citations import normalize_citations
 from citespark.operators.versions import latest_citations
-from citespark.session import checkpoint_root, scratch_path
+from citespark.session import scratch_path
 from citespark.sources import csv as CSV
 from citespark.sources.store import read_tables, write_tables
 
@@ -22,13 +22,18 @@ def harvest(citations: DataFrame, keyword: str, start, end,
     """Clean the corpus, keep the ``max_returns`` best matches, optionally write them.
 
     The latest fetched version of each citation is used.  Cleaning is one
-    narrow stage; the top-k is the only exchange besides the version pick.
+    narrow stage.  The matching records are written once to the shared
+    checkpoint folder, and both the ranking and the records of the chosen
+    papers are read from there, so the corpus is shuffled and cleaned once.
     Returns the harvested paper records (read back when written).
     """
-    latest = latest_citations(citations)
-    papers = normalize_citations(latest)
-    top = S.top_matches(papers, keyword, start, end, max_returns)
-    chosen = papers.join(top.select("pmid", "rank"), "pmid").orderBy("rank").drop("rank")
+    if max_returns < 1:
+        raise ValueError("max_returns must be at least 1")
+    papers = normalize_citations(latest_citations(citations))
+    matches = materialized(S.search_papers(papers, keyword, start, end), "harvest-matches")
+    top = S.rank_matches(matches, max_returns)
+    chosen = (matches.join(top.select("pmid", "rank"), "pmid").orderBy("rank")
+              .select(*papers.columns))
     if path is None:
         return chosen
     if overwrite:
@@ -101,14 +106,14 @@ def trend_report(papers: DataFrame, lookup: DataFrame, dates=None, journals=None
                  num_authors=None, languages=None) -> DataFrame:
     """Caption and statistics of the full and of the trimmed filtered series.
 
-    The monthly series is computed once and checkpointed (it is at most a few
-    hundred rows); both scopes and all statistics are read from it.
+    The monthly series is computed once and written to the shared checkpoint
+    folder (it is at most a few hundred rows); both scopes and all statistics
+    are read from it, so the records are scanned and decoded a single time.
     """
-    checkpoint_root(papers.sparkSession)
     prepared = filtered(prepared_papers(papers, lookup), dates, journals, num_authors, languages)
     counts = TR.monthly_counts(prepared)
-    series = (TR.fill_months(counts, dates[0], dates[1]) if dates is not None
-              else TR.fill_months(counts)).checkpoint()
+    series = materialized(TR.fill_months(counts, dates[0], dates[1]) if dates is not None
+                          else TR.fill_months(counts), "monthly-series")
     parts = []
     for scope, s in (("full", series), ("trimmed", TR.trim_months(series))):
         summary = TR.range_summary(s)

@@ -124,3 +124,26 @@ def test_stream_equals_bulk_and_survives_restart(spark, sf001):
     cols = [c for c in bulk.columns]
     assert again.count() == first.count()
     assert _bag(first.select(*cols)) == _bag(bulk.select(*cols))
+
+
+def test_harvest_ranks_latest_versions(spark, sf001):
+    import datetime as dt
+
+    from citespark.operators import citations as C
+    from citespark.operators import versions as V
+    from citespark.plans import pipelines as P
+    cites = J.table(spark, sf001, "citations")
+    papers = C.normalize_citations(V.latest_citations(cites))
+    kw = J.top_keyword(papers)
+    lo, hi, cap = dt.date(2000, 1, 1), dt.date(2019, 12, 31), 25
+    got = [r.asDict() for r in P.harvest(cites, kw, lo, hi, cap).collect()]
+    scored = []
+    for r in papers.collect():
+        s = M.score(r["title"], r["abstract"], r["keywords"], kw)
+        if r["pubdate"] is not None and lo <= r["pubdate"] <= hi and s > 0:
+            scored.append((-s, r["pmid"], r.asDict()))
+    want = [x[2] for x in sorted(scored, key=lambda x: x[:2])[:cap]]
+    assert len(want) == cap and got == want
+    target = os.path.join(tempfile.mkdtemp(prefix="harvest-"), "papers")
+    written = P.harvest(cites, kw, lo, hi, cap, target)
+    assert sorted(r.pmid for r in written.collect()) == sorted(w["pmid"] for w in want)
