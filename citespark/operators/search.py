@@ -79,11 +79,17 @@ def fetch_by_ids(papers: DataFrame, ids: DataFrame, id_col: str = "pmid_text",
     on ``pmid`` (broadcast when the request side is small, else sort-merge).
     """
     keys = [list_col] if list_col else []
-    wanted = (ids.select(*keys, clean_id(F.col(id_col)).alias("pmid"))
-              .where(F.col("pmid").isNotNull()).distinct())
+    wanted = requested_ids(ids, id_col, list_col)
     return wanted.join(papers, "pmid").select(*keys, *papers.columns)
 
 
+def requested_ids(ids: DataFrame, id_col: str = "pmid_text", list_col: str | None = "list_id") -> DataFrame:
+    """Distinct ``(list, pmid)`` of the valid requested IDs."""
+    keys = [list_col] if list_col else []
+    return (ids.select(*keys, clean_id(F.col(id_col)).alias("pmid"))
+            .where(F.col("pmid").isNotNull()).distinct())
+
+
 # ---------------------------------------------------------------- authors
 
 _TERMS = (("any_nm", ("first", "last", "initials")), ("first_nm", ("first",)),

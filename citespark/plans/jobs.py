@@ -245,8 +245,7 @@ def request_match_counts_job(spark, root):
 
 def fetch_and_normalize_job(spark, root):
     """Papers for every requested ID list, from the latest fetched versions."""
-    papers = C.normalize_citations(V.latest_citations(_citations(spark, root)))
-    return S.fetch_by_ids(papers, table(spark, root, "fetch_lists"))
+    return P.fetch_and_normalize(_citations(spark, root), table(spark, root, "fetch_lists"))
 
 
 # ---------------------------------------------------------------- keyword search

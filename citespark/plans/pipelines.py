@@ -10,7 +10,7 @@ from citespark.operators import search as S
 from citespark.operators import tables as TB
 from citespark.operators import trends as TR
 from citespark.operators.citations import normalize_citations
-from citespark.operators.versions import latest_citations
+from citespark.operators.versions import latest_citations, with_valid_pmid
 from citespark.session import scratch_path
 from citespark.sources import csv as CSV
 from citespark.sources.store import read_tables, write_tables
@@ -43,6 +43,21 @@ def harvest(citations: DataFrame, keyword: str, start, end,
     return CSV.read_papers_csv(citations.sparkSession, path)
 
 
+def fetch_and_normalize(citations: DataFrame, ids: DataFrame, id_col: str = "pmid_text",
+                        list_col: str | None = "list_id") -> DataFrame:
+    """Paper records for every requested ID list, from the latest fetched versions.
+
+    The corpus is first cut down to the requested IDs with a left-semi join
+    on the cleaned id (adaptive execution broadcasts the ID set when it is
+    small), so only those citations are shuffled for the version pick and
+    cleaned, not the whole corpus.  The pick is per id, so the result is the
+    same as cleaning everything first.
+    """
+    wanted = S.requested_ids(ids, id_col, list_col)
+    needed = with_valid_pmid(citations).join(wanted.select("pmid").distinct(), "pmid", "left_semi")
+    return S.fetch_by_ids(normalize_citations(latest_citations(needed)), ids, id_col, list_col)
+
+
 def materialized(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder and read back."""
     path = scratch_path(df.sparkSession, name)

@@ -147,3 +147,17 @@ def test_harvest_ranks_latest_versions(spark, sf001):
     target = os.path.join(tempfile.mkdtemp(prefix="harvest-"), "papers")
     written = P.harvest(cites, kw, lo, hi, cap, target)
     assert sorted(r.pmid for r in written.collect()) == sorted(w["pmid"] for w in want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fetch_equals_cleaning_everything_first(spark, scale):
+    from citespark.operators import citations as C
+    from citespark.operators import search as S
+    from citespark.operators import versions as V
+    from citespark.plans import pipelines as P
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    cites, ids = J.table(spark, root, "citations"), J.table(spark, root, "fetch_lists")
+    got = P.fetch_and_normalize(cites, ids)
+    want = S.fetch_by_ids(C.normalize_citations(V.latest_citations(cites)), ids)
+    assert got.count() > 0
+    assert _bag(got) == _bag(want.select(*got.columns))
