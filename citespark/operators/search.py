@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citespark.functions import search as S
 from citespark.functions.ids import clean_id
-from citespark.functions.names import LABELS
+from citespark.functions.names import LABELS, NONE_LISTED
 from citespark.functions.text import lower_strip
 
 DEFAULT_MAX_RETURNS = 200_000
@@ -177,9 +177,13 @@ def match_authors(authors: DataFrame, queries: DataFrame) -> DataFrame:
 
 
 def author_papers(matched: DataFrame, pairs: DataFrame, papers: DataFrame) -> DataFrame:
-    """Every paper of every matched author: two inner equi-joins."""
+    """Every paper of every matched author: two inner equi-joins.
+
+    Labels never match, so the pairs of 'None Listed' (one per paper without
+    authors, the most frequent name by far) are dropped before the shuffle.
+    """
     return (matched.select("query_id", "fullname")
-            .join(pairs, "fullname")
+            .join(pairs.where(F.col("fullname") != F.lit(NONE_LISTED)), "fullname")
             .join(papers, "pmid")
             .select("query_id", "fullname", "firstauthor", *papers.columns))
 

@@ -1,9 +1,11 @@
 """Keyword search, author search and monthly trends against brute force."""
 
 import datetime as dt
+import os
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from citespark.operators import search as S
@@ -194,3 +196,38 @@ def test_match_authors_without_broadcast(spark, sf0001, monkeypatch):
     monkeypatch.setattr(S, "TERMS_BROADCAST_LIMIT", 0)
     shuffled = set(map(tuple, S.match_authors(authors, queries).select(*cols).collect()))
     assert broadcast and shuffled == broadcast
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_author_papers_and_search_brute_force(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    papers, authors, pairs = J._store(spark, root)
+    matched = S.match_authors(authors, J.table(spark, root, "author_queries"))
+    cols = ["pmid", "title", "pubdate", "journal", "numauthors"]
+    by_name = {}
+    for r in pairs.collect():
+        by_name.setdefault(r.fullname, []).append(r)
+    by_pmid = {}
+    for r in papers.select(*cols).collect():
+        by_pmid.setdefault(r.pmid, []).append(tuple(r))
+    want = Counter()
+    for m in matched.select("query_id", "fullname").collect():
+        for pr in by_name.get(m.fullname, []):
+            for p in by_pmid.get(pr.pmid, []) if pr.pmid is not None else []:
+                want[(m.query_id, m.fullname, pr.firstauthor) + p] += 1
+    rows = S.author_papers(matched, pairs, papers).select("query_id", "fullname", "firstauthor", *cols)
+    assert Counter(map(tuple, rows.collect())) == want and want
+
+    best = {}
+    for q, name, first, pmid, *rest in want:
+        key = (pmid, not first)
+        if (q, name) not in best or key < best[(q, name)][0]:
+            best[(q, name)] = (key, set())
+        if key == best[(q, name)][0]:
+            best[(q, name)][1].add(tuple(rest))
+    found = S.search_authors(S.author_papers(matched, pairs, papers)).select(
+        "query_id", "fullname", "firstauthor", *cols).collect()
+    assert len(found) == len(best)
+    for q, name, first, pmid, *rest in map(tuple, found):
+        key, payloads = best[(q, name)]
+        assert (pmid, not first) == key and tuple(rest) in payloads
