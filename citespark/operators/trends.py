@@ -189,25 +189,37 @@ def journal_paper_counts(papers: DataFrame) -> DataFrame:
 
 
 def facet_values(papers: DataFrame) -> DataFrame:
-    """Filter domains as ``(facet, value)`` text rows.
+    """Filter domains as ``(facet, value)`` text rows, in one pass over the records.
 
-    ``papers`` must carry ``numauthors`` and translated languages.
+    ``papers`` must carry ``numauthors`` and translated languages.  Every
+    record emits its month (for the first and last month), author count,
+    journal and languages as facet entries; one grouping by (facet, key)
+    with map-side partial aggregation reduces them, so the three one-row
+    facets cost one partial row per task and the records are read once.
     """
-    span = papers.agg(F.min("pubdate").alias("lo"), F.max("pubdate").alias("hi"),
-                      F.max("numauthors").alias("mx"))
-    parts = [
-        span.select(F.lit("first_month").alias("facet"),
-                    F.date_format(F.trunc("lo", "month"), "yyyy-MM-dd").alias("value")),
-        span.select(F.lit("last_month").alias("facet"),
-                    F.date_format(F.trunc("hi", "month"), "yyyy-MM-dd").alias("value")),
-        span.select(F.lit("max_authors").alias("facet"), F.col("mx").cast("string").alias("value")),
-        papers.select(F.lit("journal").alias("facet"), F.col("journal").alias("value")),
-        papers.select(F.lit("language").alias("facet"), F.explode("language").alias("value")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("value").isNotNull()).distinct()
+    none_date, none_int = F.lit(None).cast("date"), F.lit(None).cast("int")
+
+    def entry(facet: str, key: Column, d: Column = none_date, n: Column = none_int) -> Column:
+        return F.struct(F.lit(facet).alias("facet"), key.cast("string").alias("key"),
+                        d.alias("d"), n.alias("n"))
+
+    month = F.trunc("pubdate", "month")
+    entries = F.concat(
+        F.array(entry("first_month", F.lit(""), d=month), entry("last_month", F.lit(""), d=month),
+                entry("max_authors", F.lit(""), n=F.col("numauthors").cast("int")),
+                entry("journal", F.col("journal"))),
+        F.transform(F.coalesce(F.col("language"), F.array().cast("array<string>")),
+                    lambda lang: entry("language", lang)))
+    # The outer generator keeps the optimizer from pushing an inferred
+    # non-empty test, with the whole record expression, below the projection.
+    grouped = (papers.select(F.inline_outer(entries)).where(F.col("facet").isNotNull())
+               .groupBy("facet", "key")
+               .agg(F.min("d").alias("lo"), F.max("d").alias("hi"), F.max("n").alias("mx")))
+    value = (F.when(F.col("facet") == "first_month", F.date_format("lo", "yyyy-MM-dd"))
+             .when(F.col("facet") == "last_month", F.date_format("hi", "yyyy-MM-dd"))
+             .when(F.col("facet") == "max_authors", F.col("mx").cast("string"))
+             .otherwise(F.col("key")))
+    return grouped.select("facet", value.alias("value")).where(F.col("value").isNotNull())
 
 
 __all__ = ["filter_dates", "filter_journals", "filter_author_count", "filter_languages",

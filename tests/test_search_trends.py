@@ -231,3 +231,20 @@ def test_author_papers_and_search_brute_force(spark, scale):
     for q, name, first, pmid, *rest in map(tuple, found):
         key, payloads = best[(q, name)]
         assert (pmid, not first) == key and tuple(rest) in payloads
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_facet_values_brute_force(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows = J.prepared(spark, root).select("pubdate", "journal", "numauthors", "language").collect()
+    dates = [r.pubdate for r in rows if r.pubdate is not None]
+    counts = [r.numauthors for r in rows if r.numauthors is not None]
+    want = {("journal", r.journal) for r in rows if r.journal is not None}
+    want |= {("language", x) for r in rows for x in (r.language or []) if x is not None}
+    if dates:
+        want |= {("first_month", min(dates).replace(day=1).isoformat()),
+                 ("last_month", max(dates).replace(day=1).isoformat())}
+    if counts:
+        want.add(("max_authors", str(max(counts))))
+    got = [tuple(r) for r in TR.facet_values(J.prepared(spark, root)).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
