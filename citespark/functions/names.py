@@ -13,6 +13,17 @@ FAILED_CAPTURE = "Failed Capture"
 LABELS = (NONE_LISTED, FAILED_CAPTURE)
 
 
+def _initials_of(text: Column) -> Column:
+    """First character of every space-separated piece, concatenated."""
+    return F.regexp_replace(F.regexp_replace(text, "([^ ])[^ ]*", "$1"), " ", "")
+
+
+def _long_pieces(text: Column) -> Column:
+    """The pieces longer than one character, joined by single spaces."""
+    no_single = F.regexp_replace(text, "(?<![^ ])[^ ](?![^ ])", "")
+    return F.trim(F.regexp_replace(no_single, " +", " "))
+
+
 def normalize_author_array(authors: str | Column) -> Column:
     """Raw ``Author`` elements to ``(order, first, last, initials)`` structs.
 
@@ -27,26 +38,30 @@ def normalize_author_array(authors: str | Column) -> Column:
     5. Missing initials become the candidate, else the given name's first letter.
 
     The steps are separate ``transform`` passes over small structs, so no
-    intermediate value is computed twice.
+    intermediate value is computed twice, and the pieces are handled with
+    regular expressions over the cleaned text rather than nested lambdas.
     """
     a = F.transform(col(authors), lambda x, i: F.struct(
         (i + 1).alias("order"),
         lower_strip(x["ForeName"]).alias("first"),
         lower_strip(x["LastName"]).alias("last"),
         F.replace(lower_strip(x["Initials"]), F.lit(" "), F.lit("")).alias("initials")))
-    a = F.transform(a, lambda x: x.withField(
-        "first", F.when(F.replace(x["first"], F.lit(" "), F.lit("")) == x["initials"], F.lit(None))
-        .otherwise(x["first"])))
-    a = F.transform(a, lambda x: x.withField("pieces", F.when(
-        F.contains(x["first"], F.lit(" ")),
-        F.filter(F.transform(F.split(x["first"], " "), lambda p: F.regexp_replace(p, "[.,]", "")),
-                 lambda p: p != ""))))
-    a = F.transform(a, lambda x: x.withField(
-        "candidate", F.array_join(F.transform(x["pieces"], lambda p: F.substring(p, 1, 1)), "")))
+
+    def only_initials(x):
+        return F.coalesce(F.replace(x["first"], F.lit(" "), F.lit("")) == x["initials"], F.lit(False))
+
+    # ``text``: the given name without '.' and ',', when it has pieces to split.
+    a = F.transform(a, lambda x: F.struct(
+        x["order"].alias("order"),
+        F.when(only_initials(x), F.lit(None)).otherwise(x["first"]).alias("first"),
+        x["last"].alias("last"),
+        x["initials"].alias("initials"),
+        F.when(~only_initials(x) & F.contains(x["first"], F.lit(" ")),
+               F.regexp_replace(x["first"], "[.,]", "")).alias("text")))
+    a = F.transform(a, lambda x: x.withField("candidate", _initials_of(x["text"])))
     return F.transform(a, lambda x: F.struct(
         x["order"].alias("order"),
-        F.when(x["initials"].isNotNull() & (x["initials"] == x["candidate"]),
-               F.array_join(F.filter(x["pieces"], lambda p: F.length(p) > 1), " "))
+        F.when(x["initials"].isNotNull() & (x["initials"] == x["candidate"]), _long_pieces(x["text"]))
         .otherwise(x["first"]).alias("first"),
         x["last"].alias("last"),
         F.coalesce(x["initials"], x["candidate"], F.substring(x["first"], 1, 1)).alias("initials")))

@@ -122,3 +122,19 @@ def test_normalize_citations_is_one_narrow_stage(cites):
     df, _ = cites
     plan = C.normalize_citations(df)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_author_name_pieces(spark):
+    from citespark.functions.names import normalize_author_array
+    # Made-up names: dotted and comma-separated initials, repeated and padded
+    # spaces, hyphens, accents, and initials that do or do not match the pieces.
+    people = [("Doe", " J. P. ", "JP"), ("X", "a b  c", None), ("Y", ". ,", ""), ("Z", "Ann  Marie", "am"),
+              ("W", "j .k", "JK"), ("V", "Jean-Luc  Ça", "JC"), ("T", "Mary Ann", "M"),
+              ("S", "li,  wei", None), ("R", "O' Neil", "ON"), ("Q", "anna", "A")]
+    df = spark.createDataFrame(
+        [([(last, first, ini, None) for last, first, ini in people],)],
+        "a array<struct<LastName:string,ForeName:string,Initials:string,CollectiveName:string>>")
+    got = [tuple(x) for x in df.select(normalize_author_array("a").alias("x")).first().x]
+    want = [M.norm_author({"LastName": last, "ForeName": first, "Initials": ini}, i + 1)
+            for i, (last, first, ini) in enumerate(people)]
+    assert got == want
