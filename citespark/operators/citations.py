@@ -141,10 +141,10 @@ def extract_pages(citations: DataFrame, as_reference: bool = False) -> DataFrame
 @cache
 def keyword_set() -> Column:
     """All keywords of all lists, stripped, lowercased, distinct and sorted."""
-    lists = _mc("KeywordList")
-    words = F.flatten(F.transform(lists, lambda kl: F.coalesce(
-        kl["Keyword"], F.array().cast("array<string>"))))
-    cleaned = F.filter(F.transform(words, lambda k: lower_strip(k)), lambda k: k.isNotNull())
+    # Null keyword lists are dropped before flattening (one null would make
+    # the whole result null); null keywords are dropped after cleaning.
+    words = F.flatten(F.array_compact(_mc("KeywordList")["Keyword"]))
+    cleaned = F.array_compact(F.transform(words, lambda k: lower_strip(k)))
     return F.array_sort(F.array_distinct(cleaned))
 
 
