@@ -86,11 +86,15 @@ def fill_months(counts: DataFrame, start=None, end=None, as_reference: bool = Fa
 
 
 def trim_months(series: DataFrame) -> DataFrame:
-    """Drop leading and trailing zero months; an all-zero series is unchanged."""
-    edges = series.agg(F.min(F.when(F.col("n_papers") > 0, F.col("month"))).alias("_lo"),
-                       F.max(F.when(F.col("n_papers") > 0, F.col("month"))).alias("_hi"))
-    keep = F.col("_lo").isNull() | F.col("month").between(F.col("_lo"), F.col("_hi"))
-    return series.crossJoin(F.broadcast(edges)).where(keep).select("month", "n_papers")
+    """Drop leading and trailing zero months; an all-zero series is unchanged.
+
+    The first and last non-zero months come from one scalar subquery over
+    the (calendar-bounded) series.
+    """
+    edges = series.agg(F.struct(F.min(F.when(F.col("n_papers") > 0, F.col("month"))).alias("lo"),
+                                F.max(F.when(F.col("n_papers") > 0, F.col("month"))).alias("hi"))).scalar()
+    keep = edges["lo"].isNull() | F.col("month").between(edges["lo"], edges["hi"])
+    return series.where(keep).select("month", "n_papers")
 
 
 def describe_months(series: DataFrame) -> DataFrame:
@@ -117,28 +121,31 @@ def range_summary(series: DataFrame) -> DataFrame:
 def trend_band(series: DataFrame, z: float = BAND_Z) -> DataFrame:
     """Each month with the series mean and ``mean +/- z*std``, clamped to [0, max]."""
     n = F.col("n_papers")
-    stats = series.agg(F.avg(n.cast("double")).alias("mean"), F.stddev_samp(n.cast("double")).alias("_std"),
-                       F.max(n).alias("_max"))
-    low = F.when(F.col("_std").isNotNull(), F.greatest(F.col("mean") - z * F.col("_std"), F.lit(0.0)))
-    high = F.when(F.col("_std").isNotNull(), F.least(F.col("mean") + z * F.col("_std"),
-                                                      F.col("_max").cast("double")))
-    return series.crossJoin(F.broadcast(stats)).select("month", "n_papers", "mean",
-                                                        low.alias("low"), high.alias("high"))
+    stats = series.agg(F.struct(F.avg(n.cast("double")).alias("mean"),
+                                F.stddev_samp(n.cast("double")).alias("std"),
+                                F.max(n).alias("max"))).scalar()
+    low = F.when(stats["std"].isNotNull(), F.greatest(stats["mean"] - z * stats["std"], F.lit(0.0)))
+    high = F.when(stats["std"].isNotNull(), F.least(stats["mean"] + z * stats["std"],
+                                                     stats["max"].cast("double")))
+    return series.select("month", "n_papers", stats["mean"].alias("mean"), low.alias("low"), high.alias("high"))
 
 
 def box_stats(series: DataFrame) -> DataFrame:
-    """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier months."""
+    """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier months.
+
+    The quartiles and then the whiskers are scalar subqueries over the
+    (calendar-bounded) series.
+    """
     n = F.col("n_papers")
-    quart = series.agg(F.percentile(n.cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q")) \
-        .select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
-    with_q = series.crossJoin(F.broadcast(quart))
-    iqr = F.col("q3") - F.col("q1")
-    whiskers = with_q.agg(F.min(F.when(n >= F.col("q1") - 1.5 * iqr, n)).alias("lower_whisker"),
-                          F.max(F.when(n <= F.col("q3") + 1.5 * iqr, n)).alias("upper_whisker"))
-    out = with_q.crossJoin(F.broadcast(whiskers))
-    outlier = (n < F.col("lower_whisker")) | (n > F.col("upper_whisker"))
-    return out.select("month", "n_papers", "q1", "q3", "lower_whisker", "upper_whisker",
-                      F.coalesce(outlier, F.lit(False)).alias("is_outlier"))
+    quart = series.agg(F.percentile(n.cast("double"), F.array(F.lit(0.25), F.lit(0.75)))).scalar()
+    q1, q3 = quart[0], quart[1]
+    iqr = q3 - q1
+    whiskers = series.agg(F.struct(F.min(F.when(n >= q1 - 1.5 * iqr, n)).alias("lower"),
+                                   F.max(F.when(n <= q3 + 1.5 * iqr, n)).alias("upper"))).scalar()
+    outlier = (n < whiskers["lower"]) | (n > whiskers["upper"])
+    return series.select("month", "n_papers", q1.alias("q1"), q3.alias("q3"),
+                         whiskers["lower"].alias("lower_whisker"), whiskers["upper"].alias("upper_whisker"),
+                         F.coalesce(outlier, F.lit(False)).alias("is_outlier"))
 
 
 def count_histogram(series: DataFrame, bins: int = HIST_BINS,
@@ -150,21 +157,21 @@ def count_histogram(series: DataFrame, bins: int = HIST_BINS,
     spark = series.sparkSession
     n = F.col("n_papers").cast("double")
     if bin_range is None:
-        r = series.agg(F.min(n).alias("_lo"), F.max(n).alias("_hi"))
+        r = series.agg(F.struct(F.min(n).alias("lo"), F.max(n).alias("hi"))).scalar()
+        lo, hi = r["lo"], r["hi"]
     else:
-        r = spark.range(1).select(F.lit(float(bin_range[0])).alias("_lo"),
-                                  F.lit(float(bin_range[1])).alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    raw = F.floor((n - F.col("_lo")) * bins / span).cast("int") + 1
-    b = (F.when(span <= 0, F.when(n == F.col("_lo"), F.lit(1)))
-         .when((n < F.col("_lo")) | (n > F.col("_hi")), F.lit(None))
-         .when(n == F.col("_hi"), F.lit(bins)).otherwise(raw))
-    counted = (series.crossJoin(F.broadcast(r)).select(b.alias("bin"))
+        lo, hi = F.lit(float(bin_range[0])), F.lit(float(bin_range[1]))
+    span = hi - lo
+    raw = F.floor((n - lo) * bins / span).cast("int") + 1
+    b = (F.when(span <= 0, F.when(n == lo, F.lit(1)))
+         .when((n < lo) | (n > hi), F.lit(None))
+         .when(n == hi, F.lit(bins)).otherwise(raw))
+    counted = (series.select(b.alias("bin"))
                .where(F.col("bin").isNotNull()).groupBy("bin").agg(F.count("*").alias("n_months")))
-    edges = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(r))
-    edges = edges.select("bin", (F.col("_lo") + (F.col("bin") - 1) * span / bins).alias("lo"),
-                         F.when(F.col("bin") == bins, F.col("_hi"))
-                         .otherwise(F.col("_lo") + F.col("bin") * span / bins).alias("hi"))
+    edges = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    edges = edges.select("bin", (lo + (F.col("bin") - 1) * span / bins).alias("lo"),
+                         F.when(F.col("bin") == bins, hi)
+                         .otherwise(lo + F.col("bin") * span / bins).alias("hi"))
     return (edges.join(counted, "bin", "left")
             .select("bin", "lo", "hi", F.coalesce("n_months", F.lit(0)).cast("bigint").alias("n_months")))
 
