@@ -97,9 +97,9 @@ def translate_languages(papers: DataFrame, lookup: DataFrame, column: str = "lan
     entries = language_entries(lookup)
     if entries is None:
         return _translate_by_join(papers, lookup, column)
-    names_ = F.from_json(F.lit(json.dumps(entries)), "map<string,string>")
+    code_names = F.from_json(F.lit(json.dumps(entries)), "map<string,string>")
     return papers.withColumn(
-        column, F.transform(F.col(column), lambda c: F.coalesce(F.try_element_at(names_, c), c)))
+        column, F.transform(F.col(column), lambda c: F.coalesce(F.try_element_at(code_names, c), c)))
 
 
 def _translate_by_join(papers: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
