@@ -97,8 +97,7 @@ def load_and_search(papers: DataFrame, lookup: DataFrame, queries: DataFrame, ro
     """Store the three tables, then return one paper per matching author and query."""
     load_author_store(papers, lookup, root, names)
     p, a, pr = read_tables(papers.sparkSession, root, names)
-    matched = S.match_authors(a, queries)
-    return S.search_authors(S.author_papers(matched, pr, p))
+    return S.best_author_papers(S.match_authors(a, queries), pr, p)
 
 
 def prepared_papers(papers: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -225,12 +225,13 @@ def test_author_papers_and_search_brute_force(spark, scale):
             best[(q, name)] = (key, set())
         if key == best[(q, name)][0]:
             best[(q, name)][1].add(tuple(rest))
-    found = S.search_authors(S.author_papers(matched, pairs, papers)).select(
-        "query_id", "fullname", "firstauthor", *cols).collect()
-    assert len(found) == len(best)
-    for q, name, first, pmid, *rest in map(tuple, found):
-        key, payloads = best[(q, name)]
-        assert (pmid, not first) == key and tuple(rest) in payloads
+    for found in (S.search_authors(S.author_papers(matched, pairs, papers)),
+                  S.best_author_papers(matched, pairs, papers)):
+        found = found.select("query_id", "fullname", "firstauthor", *cols).collect()
+        assert len(found) == len(best)
+        for q, name, first, pmid, *rest in map(tuple, found):
+            key, payloads = best[(q, name)]
+            assert (pmid, not first) == key and tuple(rest) in payloads
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
