@@ -30,7 +30,9 @@ def ingest_xml_stream(spark: SparkSession, source: str, target: str, checkpoint:
                       timeout_seconds: float | None = None) -> DataFrame:
     """Append the papers of all files that have arrived under ``source``.
 
-    Returns the target table as read back after the run.
+    The language lookup is read once when the run starts and travels in the
+    plan as a constant, so no batch recomputes it; a changed lookup applies
+    from the next run.  Returns the target table as read back after the run.
     """
     lines = (spark.readStream.option("lineSep", END_TAG)
              .option("maxFilesPerTrigger", files_per_trigger)
