@@ -202,27 +202,6 @@ def search_authors(rows: DataFrame) -> DataFrame:
                        F.col("b._pmid").alias("pmid"), *[F.col(f"b.{c}").alias(c) for c in payload])
 
 
-def best_author_papers(matched: DataFrame, pairs: DataFrame, papers: DataFrame) -> DataFrame:
-    """The rows of :func:`search_authors` over :func:`author_papers`, reduced early.
-
-    Each (query, author) first gets its best ``(pmid, first author)`` from
-    the narrow pair rows (only pairs whose pmid has a paper row count, as in
-    the inner join), and only then are the papers joined, for that one pmid
-    per author.  A prolific name therefore never ships all its papers' wide
-    rows; several paper rows of the chosen pmid are reduced as before.
-    """
-    with_paper = (pairs.where(F.col("fullname") != F.lit(NONE_LISTED))
-                  .join(papers.select("pmid").distinct(), "pmid", "left_semi"))
-    best = (matched.select("query_id", "fullname").join(with_paper, "fullname")
-            .groupBy("query_id", "fullname")
-            .agg(F.min(F.struct(F.col("pmid").alias("pmid"), (~F.col("firstauthor")).alias("notfirst")))
-                 .alias("b"))
-            .select("query_id", "fullname", F.col("b.pmid").alias("pmid"),
-                    (~F.col("b.notfirst")).alias("firstauthor")))
-    return search_authors(best.join(papers, "pmid").select("query_id", "fullname", "firstauthor",
-                                                           *papers.columns))
-
-
 # ---------------------------------------------------------------- many requests
 
 def _doc_tokens(papers: DataFrame) -> DataFrame:
