@@ -161,3 +161,13 @@ def test_fetch_equals_cleaning_everything_first(spark, scale):
     want = S.fetch_by_ids(C.normalize_citations(V.latest_citations(cites)), ids)
     assert got.count() > 0
     assert _bag(got) == _bag(want.select(*got.columns))
+
+
+def test_spread_rows_only_spreads_compact_scans(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 1000, numPartitions=1)
+    spread = J.spread_rows(one)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    many = spark.range(0, 1000, numPartitions=cores)
+    assert J.spread_rows(many) is many
