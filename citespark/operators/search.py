@@ -102,17 +102,10 @@ def _like_pattern(term: Column) -> Column:
 
 
 def _term_rows(queries: DataFrame) -> DataFrame:
-    """One row per (query, field, pattern) for every present term."""
-    parts = []
-    for term, fields in _TERMS:
-        for field in fields:
-            parts.append(queries.select("query_id", F.lit(field).alias("field"),
-                                        lower_strip(term).alias("term"))
-                         .where(F.col("term").isNotNull()))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per (query, field, pattern) for every present term, in one scan."""
+    entries = [F.struct(F.lit(field).alias("field"), lower_strip(term).alias("term"))
+               for term, fields in _TERMS for field in fields]
+    return queries.select("query_id", F.inline(F.array(*entries))).where(F.col("term").isNotNull())
 
 
 def _grams(text: Column, n: int) -> Column:
