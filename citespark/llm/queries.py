@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from citespark.llm import bpe, exact_dedup, simhash, token_store
+from citespark.llm import bpe, chat, decontamination, exact_dedup, language, quality, simhash, token_store, toxicity
+from citespark.llm.training import held_out
 from citespark.session import scratch_path
 
 
@@ -39,3 +41,36 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, folder, "documents"), shingle=3, distance=3)
+
+
+def rendered_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """All logged conversations as training texts, without snapshots of longer ones."""
+    return chat.render_chats(table(spark, folder, "conversations"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document consists of benchmark passages, and of which items."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.contamination(docs, table(spark, folder, "benchmark"))
+    return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, by a lexicon learned from the labelled ones."""
+    docs = table(spark, folder, "documents")
+    lexicon = toxicity.learn_lexicon(docs, table(spark, folder, "labels"))
+    scores = toxicity.toxicity_scores(docs, lexicon)
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document and the shares of all its languages."""
+    docs = table(spark, folder, "documents")
+    found = language.predict_languages(docs, language.learn_languages(docs))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "shares")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document by its text and its site."""
+    return quality.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
