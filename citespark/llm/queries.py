@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citespark.llm import bpe, chat, decontamination, exact_dedup, language, quality, simhash, token_store, toxicity
+from citespark.llm import bpe, chat, decontamination, exact_dedup, language, quality, repeated_passages, simhash, token_store, toxicity
 from citespark.llm.training import held_out
 from citespark.session import scratch_path
 
@@ -74,3 +74,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document by its text and its site."""
     return quality.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All passages of fifty words or more that several documents share."""
+    return repeated_passages.repeated_passages(table(spark, folder, "documents"))
