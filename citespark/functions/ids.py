@@ -10,29 +10,14 @@ from citespark.functions.text import strip
 MAX_PMID = 99_999_999
 
 
-def clean_id(text: str | Column, as_reference: bool = False) -> Column:
-    """Stripped digit-only text read as an integer, kept when 1 to 99,999,999.
-
-    ``as_reference`` keeps the original tool's check: any integer text (sign
-    allowed) whose canonical form has one to eight characters and is not 0,
-    so ``-5`` passes.
-    """
-    if as_reference:
-        return _clean_id_reference(text)
+def clean_id(text: str | Column) -> Column:
+    """Stripped digit-only text read as an integer, kept when 1 to 99,999,999."""
     t = strip(text)
     value = F.when(t.rlike(r"^[0-9]+\z"),
                    F.regexp_replace(t, r"^0+(?=[0-9])", "").try_cast("decimal(38,0)"))
     return F.when((value >= 1) & (value <= MAX_PMID), value.cast("bigint"))
 
 
-def _clean_id_reference(text) -> Column:
-    t = F.lower(strip(text))
-    ok = t.rlike(r"^[+-]?[0-9]+(?:_[0-9]+)*\z")
-    value = F.when(ok, F.regexp_replace(t, "_", "").try_cast("decimal(38,0)"))
-    canonical = value.cast("string")
-    return F.when((F.length(canonical) <= 8) & (value != 0), value.cast("bigint"))
-
-
 #: Characters allowed in one dot-separated atom of an address's local part.
 _ATOM = r"[a-z0-9!#$%&'*+/=?^_`{|}~-]+"
 #: A domain label: ASCII letters, digits and hyphens, no hyphen at either end.
@@ -42,5 +27,8 @@ EMAIL = rf"^{_ATOM}(?:\.{_ATOM})*@{_LABEL}(?:\.{_LABEL})+\z"
 
 def clean_email(text: str | Column) -> Column:
     """Stripped, lowercased address when well formed, else null."""
-    e = F.lower(strip(text))
-    return F.when(F.coalesce(e.rlike(EMAIL), F.lit(False)), e)
+    given = strip(text)
+    e = F.lower(given)
+    # Some other letters, such as the Kelvin sign, become ASCII in lower case.
+    ascii_only = given.rlike(r"^[\x00-\x7F]*\z")
+    return F.when(F.coalesce(ascii_only & e.rlike(EMAIL), F.lit(False)), e)

@@ -25,8 +25,15 @@ _WORD = r"[A-Za-z_][A-Za-z0-9_]*+"
 _NUMBER = r"-?[0-9][0-9.eE+-]*+"
 _PUNCT = r"[\[\]{}(),:]"
 TOKEN = rf"(?s)(?:{_SQ}|{_DQ}|{_WORD}|{_NUMBER}|{_PUNCT})"
-# The whole cell must consist of such tokens and white space.
-WHOLE_LITERAL = rf"(?s)^\s*+(?:(?:{_SQ}|{_DQ}|{_WORD}|{_NUMBER}|{_PUNCT})\s*+)++\z"
+# Shapes of whole cells: a string or nothing, lists and sets of them, and lists
+# of records with such values (or numbers, as JSON writes the order).
+_TEXT = rf"(?:{_SQ}|{_DQ}|None|null)\s*+"
+_ITEMS = rf"{_TEXT}(?:,\s*+{_TEXT})*+"
+STRING_LIST = rf"(?s)^\s*+\[\s*+(?:{_ITEMS})?+\]\s*+\z"
+STRING_SET = rf"(?s)^\s*+(?:\[\s*+(?:{_ITEMS})?+\]|\{{\s*+{_ITEMS}\}}|set\(\s*+\))\s*+\z"
+_PAIR = rf"(?:{_SQ}|{_DQ})\s*+:\s*+(?:{_NUMBER}\s*+|{_TEXT})"
+_RECORD = rf"\{{\s*+(?:{_PAIR}(?:,\s*+{_PAIR})*+)?+\}}\s*+"
+RECORD_LIST = rf"(?s)^\s*+\[\s*+(?:{_RECORD}(?:,\s*+{_RECORD})*+)?+\]\s*+\z"
 
 # An even run of backslashes that is not itself escaped: the prefix that makes
 # the next character an unescaped one.
@@ -34,7 +41,12 @@ _EVEN = r"(?<!\\)((?:\\\\)*+)"
 
 
 def _python_escapes_to_json(inner: Column) -> Column:
-    """Rewrite the escapes JSON lacks: \\' and \\xNN (and \\U0000NNNN)."""
+    """Rewrite the escapes JSON lacks: \\', \\xNN and \\UNNNNNNNN."""
+    # Higher characters are written out; an escaped backslash is a piece of its own.
+    pieces = F.regexp_extract_all(inner, F.lit(r"(?s)\\U00(?:0[1-9a-fA-F]|10)[0-9a-fA-F]{4}|\\.|[^\\]+"), 0)
+    high = F.array_join(F.transform(pieces, lambda p: F.when(
+        p.rlike(r"^\\U00(0[1-9a-fA-F]|10)"), F.decode(F.unhex(F.substring(p, 3, 8)), "UTF-32")).otherwise(p)), "")
+    inner = F.when(F.contains(inner, F.lit("\\U")), high).otherwise(inner)
     s = F.regexp_replace(inner, _EVEN + r"\\'", "$1'")
     s = F.regexp_replace(s, _EVEN + r"\\x([0-9a-fA-F]{2})", "$1\\\\u00$2")
     return F.regexp_replace(s, _EVEN + r"\\U0000([0-9a-fA-F]{4})", "$1\\\\u$2")
@@ -55,12 +67,12 @@ def _token_to_json(t: Column, sets_as_lists: bool) -> Column:
     return rules.otherwise(t)
 
 
-def literal_to_json(text: str | Column, sets_as_lists: bool = False) -> Column:
-    """JSON text for a Python literal cell, or null when it is not one."""
+def literal_to_json(text: str | Column, shape: str, sets_as_lists: bool = False) -> Column:
+    """JSON text for a Python literal cell, or null when it hasn't the given shape."""
     t = col(text)
     tokens = F.regexp_extract_all(t, F.lit(TOKEN), 0)
     json = F.array_join(F.transform(tokens, lambda x: _token_to_json(x, sets_as_lists)), "")
-    return F.when(F.coalesce(t.rlike(WHOLE_LITERAL), F.lit(False)), json)
+    return F.when(F.coalesce(t.rlike(shape), F.lit(False)), json)
 
 
 _RAW_AUTHOR = "array<struct<order:string,first:string,last:string,initials:string>>"
@@ -71,7 +83,7 @@ def decode_authors(text: str | Column) -> Column:
 
     ``order`` is text in the literal and becomes an integer; None becomes null.
     """
-    raw = F.from_json(literal_to_json(text), _RAW_AUTHOR)
+    raw = F.from_json(literal_to_json(text, RECORD_LIST), _RAW_AUTHOR)
     return F.transform(raw, lambda a: F.struct(
         a["order"].try_cast("int").alias("order"),
         a["first"].alias("first"), a["last"].alias("last"),
@@ -81,9 +93,9 @@ def decode_authors(text: str | Column) -> Column:
 
 def decode_string_list(text: str | Column) -> Column:
     """``['eng', 'fre']`` to an array of strings, order kept."""
-    return F.from_json(literal_to_json(text), "array<string>")
+    return F.from_json(literal_to_json(text, STRING_LIST), "array<string>")
 
 
 def decode_keywords(text: str | Column) -> Column:
     """List or set literal (``set()`` included) to a sorted array of strings."""
-    return F.array_sort(F.from_json(literal_to_json(text, sets_as_lists=True), "array<string>"))
+    return F.array_sort(F.from_json(literal_to_json(text, STRING_SET, sets_as_lists=True), "array<string>"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,10 +9,6 @@ from pyspark.sql import types as T
 from citespark.functions import names
 from citespark.functions.text import blank_to_null
 
-#: Largest language lookup that is built into the plan as a constant map.
-#: Beyond it the codes are translated with a join instead.
-LOOKUP_CONSTANT_LIMIT = 10_000
-
 
 def fill_blanks(papers: DataFrame) -> DataFrame:
     """Empty strings become null, also inside authors; null keywords become []."""
@@ -76,44 +70,23 @@ def flag_first_author(rows: DataFrame) -> DataFrame:
     return rows.withColumn("firstauthor", F.coalesce(F.col("order") == 1, F.lit(False)))
 
 
-def language_entries(lookup: DataFrame) -> dict[str, str] | None:
-    """The code -> name pairs (least name for a repeated code), or None when
-    the lookup holds more than :data:`LOOKUP_CONSTANT_LIMIT` codes."""
-    entries = (lookup.where(F.col("code").isNotNull()).groupBy("code")
-               .agg(F.min("language").alias("language"))
-               .limit(LOOKUP_CONSTANT_LIMIT + 1).collect())
-    if len(entries) > LOOKUP_CONSTANT_LIMIT:
-        return None
-    return {r["code"]: r["language"] for r in entries}
-
-
 def translate_languages(papers: DataFrame, lookup: DataFrame, column: str = "language") -> DataFrame:
     """Replace codes by names, keeping order, repeats and unknown codes.
 
-    A lookup of bounded size (checked) becomes one constant map in the plan,
-    so translating is a projection: no join, nothing recomputed per streaming
-    batch.  A larger lookup is joined on the code instead.
+    Records share few different language lists.  Each distinct list is
+    translated once, by a join on its codes, and joined back on the list
+    itself, so a lookup of any size works and records need no row numbers.
+    A repeated code takes its least name.
     """
-    entries = language_entries(lookup)
-    if entries is None:
-        return _translate_by_join(papers, lookup, column)
-    code_names = F.from_json(F.lit(json.dumps(entries)), "map<string,string>")
-    return papers.withColumn(
-        column, F.transform(F.col(column), lambda c: F.coalesce(F.try_element_at(code_names, c), c)))
-
-
-def _translate_by_join(papers: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
-    names_ = lookup.groupBy("code").agg(F.min("language").alias("_name"))
-    keyed = papers.withColumn("_rid", F.monotonically_increasing_id())
-    codes = (keyed.select("_rid", F.posexplode(column).alias("_pos", "_code"))
+    names_ = lookup.where(F.col("code").isNotNull()).groupBy("code").agg(F.min("language").alias("_name"))
+    lists = papers.select(F.col(column).alias("_codes")).where(F.size("_codes") > 0).distinct()
+    named = (lists.select("_codes", F.posexplode("_codes").alias("_pos", "_code"))
              .join(names_, F.col("_code") == F.col("code"), "left")
-             .groupBy("_rid")
-             .agg(F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_name", "_code").alias("v"))))
-                  .alias("_pairs")))
-    out = keyed.join(codes, "_rid", "left").withColumn(
-        column, F.when(F.col(column).isNull(), F.lit(None))
-        .otherwise(F.coalesce(F.transform("_pairs", lambda p: p["v"]), F.array().cast("array<string>"))))
-    return out.drop("_rid", "_pairs")
+             .groupBy("_codes")
+             .agg(F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_name", "_code").alias("v")))).alias("_pairs"))
+             .select("_codes", F.col("_pairs.v").alias("_names")))
+    return (papers.join(named, F.col(column) == F.col("_codes"), "left")
+            .withColumn(column, F.coalesce("_names", column)).select(*papers.columns))
 
 
 def prepare_records(papers: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -124,8 +97,7 @@ def prepare_records(papers: DataFrame, lookup: DataFrame) -> DataFrame:
 def author_rows(papers: DataFrame, lookup: DataFrame) -> DataFrame:
     """Paper records to labelled, counted, translated rows, one per author.
 
-    Every step is per record, so the whole job is one narrow stage ending in
-    the explode; nothing is shuffled.
+    Apart from the language names every step is per record.
     """
     return rows_from_prepared(prepare_records(papers, lookup))
 

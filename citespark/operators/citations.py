@@ -33,30 +33,30 @@ def _keep(df: DataFrame) -> list[Column]:
 # ---------------------------------------------------------------- dates
 
 @cache
-def journal_date(as_reference: bool = False) -> Column:
+def journal_date() -> Column:
     p = _mc("Article.Journal.JournalIssue.PubDate")
-    return dates.assemble_date(p["Year"], p["Month"], p["Day"], as_reference)
+    return dates.assemble_date(p["Year"], p["Month"], p["Day"])
 
 
 @cache
-def publication_date(as_reference: bool = False) -> Column:
+def publication_date() -> Column:
     """Journal date, else the free-text MedlineDate, else the first ArticleDate."""
     p = _mc("Article.Journal.JournalIssue.PubDate")
     first_article = F.get(_mc("Article.ArticleDate"), 0)
     return F.coalesce(
-        journal_date(as_reference),
-        F.when(dates.four_digit_year(p["Year"]).isNull(), dates.medline_date(p["MedlineDate"], as_reference)),
-        dates.assemble_date(first_article["Year"], first_article["Month"], first_article["Day"], as_reference))
+        journal_date(),
+        F.when(dates.four_digit_year(p["Year"]).isNull(), dates.medline_date(p["MedlineDate"])),
+        dates.assemble_date(first_article["Year"], first_article["Month"], first_article["Day"]))
 
 
-def assemble_dates(citations: DataFrame, as_reference: bool = False) -> DataFrame:
+def assemble_dates(citations: DataFrame) -> DataFrame:
     """Date built from each citation's journal Year, Month and Day parts."""
-    return citations.select(*_keep(citations), journal_date(as_reference).alias("pubdate"))
+    return citations.select(*_keep(citations), journal_date().alias("pubdate"))
 
 
-def resolve_pubdates(citations: DataFrame, as_reference: bool = False) -> DataFrame:
+def resolve_pubdates(citations: DataFrame) -> DataFrame:
     """Publication date with the free-text and article-date fallbacks."""
-    return citations.select(*_keep(citations), publication_date(as_reference).alias("pubdate"))
+    return citations.select(*_keep(citations), publication_date().alias("pubdate"))
 
 
 # ---------------------------------------------------------------- authors
@@ -80,16 +80,16 @@ def normalize_authors(citations: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- journal
 
 @cache
-def volume_issue(as_reference: bool = False) -> tuple[Column, Column, Column]:
+def volume_issue() -> tuple[Column, Column, Column]:
     ji = _mc("Article.Journal.JournalIssue")
     vol = journal.split_number(ji["Volume"])
     iss = journal.split_number(ji["Issue"])
-    return vol, iss, journal.shared_qualifier(vol, iss, ji["Volume"] if as_reference else None)
+    return vol, iss, journal.shared_qualifier(vol, iss)
 
 
-def split_volume_issue(citations: DataFrame, as_reference: bool = False) -> DataFrame:
+def split_volume_issue(citations: DataFrame) -> DataFrame:
     """Volume and issue numbers and the paper's one qualifier pair."""
-    vol, iss, q = volume_issue(as_reference)
+    vol, iss, q = volume_issue()
     return citations.select(*_keep(citations), vol["number"].alias("volume"),
                             iss["number"].alias("issue"), q["other_type"].alias("other_type"),
                             q["other_val"].alias("other_val"))
@@ -126,14 +126,14 @@ def extract_article(citations: DataFrame) -> DataFrame:
 
 
 @cache
-def page_range(as_reference: bool = False) -> Column:
+def page_range() -> Column:
     pg = _mc("Article.Pagination")
-    return F.when(pg.isNotNull(), journal.pages(pg["StartPage"], pg["EndPage"], pg["MedlinePgn"], as_reference))
+    return F.when(pg.isNotNull(), journal.pages(pg["StartPage"], pg["EndPage"], pg["MedlinePgn"]))
 
 
-def extract_pages(citations: DataFrame, as_reference: bool = False) -> DataFrame:
+def extract_pages(citations: DataFrame) -> DataFrame:
     """Start and end page, falling back to the free-text page string."""
-    pr = page_range(as_reference)
+    pr = page_range()
     return citations.select(*_keep(citations), pr["page_start"].alias("page_start"),
                             pr["page_end"].alias("page_end"))
 
@@ -181,19 +181,15 @@ def accepted_citations(citations: DataFrame) -> DataFrame:
 
 
 @cache
-def paper_record_columns(as_reference: bool = False) -> tuple[Column, ...]:
-    """The fifteen paper-record columns computed from one citation.
-
-    ``as_reference`` reproduces the original tool's date, qualifier and page
-    quirks (see the rule functions); the default gives the intended values.
-    """
+def paper_record_columns() -> tuple[Column, ...]:
+    """The fifteen paper-record columns computed from one citation."""
     j = _mc("Article.Journal")
-    vol, iss, q = volume_issue(as_reference)
-    pr = page_range(as_reference)
+    vol, iss, q = volume_issue()
+    pr = page_range()
     return (
         valid_pmid().alias("pmid"),
         lower_strip(_mc("Article.ArticleTitle")).alias("title"),
-        publication_date(as_reference).alias("pubdate"),
+        publication_date().alias("pubdate"),
         author_array().alias("authors"),
         keyword_set().alias("keywords"),
         lower_strip(j["Title"]).alias("journal"),
@@ -209,8 +205,7 @@ def paper_record_columns(as_reference: bool = False) -> tuple[Column, ...]:
     )
 
 
-def normalize_citations(citations: DataFrame, keep: tuple[str, ...] = (),
-                        as_reference: bool = False) -> DataFrame:
+def normalize_citations(citations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted citations as fifteen-column paper records (one narrow stage)."""
     return accepted_citations(citations).select(*[F.col(c) for c in keep],
-                                                *paper_record_columns(as_reference))
+                                                *paper_record_columns())

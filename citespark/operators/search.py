@@ -11,10 +11,9 @@ from citespark.functions import search as S
 from citespark.functions.ids import clean_id
 from citespark.functions.names import LABELS, NONE_LISTED
 from citespark.functions.text import lower_strip
+from citespark.session import materialized
 
 DEFAULT_MAX_RETURNS = 200_000
-#: Largest number of search requests sent to every task by the many-request match.
-REQUESTS_BROADCAST_LIMIT = 100_000
 #: One character that is neither a word character nor white space.
 MARK = r"[^\p{L}\p{N}_\s]"
 
@@ -55,8 +54,7 @@ def top_matches(papers: DataFrame, keyword: str, start, end,
                 max_returns: int = DEFAULT_MAX_RETURNS) -> DataFrame:
     """The ``max_returns`` most relevant matches, ties to the lower pmid, ranked 1..n.
 
-    The cap is the feature: Spark keeps the best ``n`` per task and merges
-    them (TakeOrderedAndProject), so no task ever holds more than ``n`` rows.
+    The matches are sorted in ranges, so no task gathers the result.
     """
     if max_returns < 1:
         raise ValueError("max_returns must be at least 1")
@@ -64,11 +62,20 @@ def top_matches(papers: DataFrame, keyword: str, start, end,
 
 
 def rank_matches(matches: DataFrame, max_returns: int) -> DataFrame:
-    """``rank``, ``pmid``, ``score`` of the best ``max_returns`` scored matches."""
-    best = best_score_per_paper(matches)
-    top = best.orderBy(F.desc("score"), F.asc("pmid")).limit(max_returns)
-    w = Window.orderBy(F.desc("score"), F.asc("pmid"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "pmid", "score")
+    """``rank``, ``pmid``, ``score`` of the best ``max_returns`` scored matches.
+
+    Papers are dealt out in ranges of the final order and numbered inside each
+    range; the sizes of the ranges before it give the rest of the rank.
+    """
+    order = (F.desc("score"), F.asc("pmid"))
+    ranges = best_score_per_paper(matches).repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = materialized(ranges, "ranked-matches")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    rank = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) + F.col("_before")
+    return (ranges.join(starts.where(F.col("_before") < max_returns), "_range")
+            .select(rank.cast("int").alias("rank"), "pmid", "score").where(F.col("rank") <= max_returns))
 
 
 def fetch_by_ids(papers: DataFrame, ids: DataFrame, id_col: str = "pmid_text",
@@ -123,9 +130,6 @@ def _probe(term: Column) -> Column:
     return F.substring(longest, 1, 3)
 
 
-#: Largest number of (query, field, term) rows sent to every task for the
-#: author match.  Beyond it Spark plans the join itself, with skew handling.
-TERMS_BROADCAST_LIMIT = 200_000
 #: Pseudo-field every author has (value ''), used by queries without terms.
 _EVERY = "_every"
 
@@ -141,10 +145,9 @@ def match_authors(authors: DataFrame, queries: DataFrame) -> DataFrame:
     3-character grams plus the empty gram.  A term made of wildcards alone
     probes with the empty gram, and a query without terms becomes one such
     term on a pseudo-field every author has, so one join serves every case.
-    The term rows are few and sent to every task (after a size check), so
-    the author grams are never shuffled and a gram shared by a third of all
-    authors costs no more than a rare one.  The exact LIKE is applied to the
-    candidates.
+    Spark plans the join by the sizes it finds at run time: few terms are sent
+    to every task, many are joined by shuffle with skew handling.  The exact
+    LIKE is applied to the candidates.
     """
     eligible = authors.where(~F.col("last").isin(*LABELS) | F.col("last").isNull())
     present = _term_rows(queries)
@@ -152,8 +155,6 @@ def match_authors(authors: DataFrame, queries: DataFrame) -> DataFrame:
                 .join(present.select("query_id").distinct(), "query_id", "left_anti")
                 .select("query_id", F.lit(_EVERY).alias("field"), F.lit("%").alias("term")))
     terms = present.unionByName(no_terms).withColumn("probe", _probe(F.col("term")))
-    if terms.limit(TERMS_BROADCAST_LIMIT + 1).count() <= TERMS_BROADCAST_LIMIT:
-        terms = F.broadcast(terms)
     fields = eligible.select(
         "fullname", "first", "last", "initials",
         F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.lower(F.col(f)).alias("value"))
@@ -232,16 +233,11 @@ def request_matches(papers: DataFrame, requests: DataFrame) -> DataFrame:
     joins on its first other non-space character, which every matching paper
     contains, and is verified the same way.
 
-    The request side is small; after a size check it is sent to every task,
-    so the token rows are never shuffled and a token found in a third of all
-    papers costs no more than a rare one.  Past the limit Spark plans the
-    joins itself, with skew handling.
+    Spark plans the joins by the sizes it finds at run time, with skew handling.
     """
     docs = papers.where(F.col("pmid").isNotNull() & F.col("pubdate").isNotNull())
     req = requests.select("request_id", "keyword", "start", "end",
                           F.regexp_extract("keyword", f"({S.WORD_CHAR}+)", 1).alias("probe"))
-    if req.limit(REQUESTS_BROADCAST_LIMIT + 1).count() <= REQUESTS_BROADCAST_LIMIT:
-        req = F.broadcast(req)
     single = req.where(F.col("keyword").rlike(f"^{S.WORD_CHAR}+\\z"))
     phrase = req.where(~F.col("keyword").rlike(f"^{S.WORD_CHAR}+\\z") & (F.col("probe") != ""))
     bare = (req.where(F.col("probe") == "")

@@ -36,19 +36,10 @@ def filter_author_count(papers: DataFrame, lo: int, hi: int) -> DataFrame:
     return papers.where(F.col("numauthors").between(lo, hi))
 
 
-def filter_languages(papers: DataFrame, languages: list[str] | None,
-                     as_reference: bool = False) -> DataFrame:
-    """Records with at least one language exactly equal to a chosen name.
-
-    ``as_reference`` keeps the original tool's test: the chosen names joined
-    by '|' as a regular expression searched in the list's text, so parts of
-    names match too.
-    """
+def filter_languages(papers: DataFrame, languages: list[str] | None) -> DataFrame:
+    """Records with at least one language exactly equal to a chosen name."""
     if not languages:
         return papers
-    if as_reference:
-        text = F.concat(F.lit("['"), F.array_join(F.col("language"), "', '"), F.lit("']"))
-        return papers.where(F.coalesce(text.rlike("|".join(languages)), F.lit(False)))
     chosen = F.array(*[F.lit(x) for x in languages])
     return papers.where(F.coalesce(F.arrays_overlap(F.col("language"), chosen), F.lit(False)))
 
@@ -65,17 +56,11 @@ def _month_range(lo: Column, hi: Column) -> Column:
     return F.when(lo <= hi, F.sequence(lo, hi, F.expr("interval 1 month")))
 
 
-def fill_months(counts: DataFrame, start=None, end=None, as_reference: bool = False) -> DataFrame:
+def fill_months(counts: DataFrame, start=None, end=None) -> DataFrame:
     """Zero rows for empty months over ``[month(start), month(end)]``, or over
-    the observed span when no dates are given (then no papers means no rows).
-
-    ``as_reference`` keeps the original tool's range, which starts at the
-    first month start on or after ``start`` (a partial first month is lost).
-    """
+    the observed span when no dates are given (then no papers means no rows)."""
     if start is not None and end is not None:
         lo = F.trunc(F.lit(_as_date(start)), "month")
-        if as_reference:
-            lo = F.when(F.lit(_as_date(start)) == lo, lo).otherwise(F.add_months(lo, 1))
         hi = F.trunc(F.lit(_as_date(end)), "month")
         bounds = counts.sparkSession.range(1).select(lo.alias("lo"), hi.alias("hi"))
     else:

@@ -36,34 +36,15 @@ WINDOW_END = dt.date(2019, 12, 31)
 AUTHOR_RANGE = (2, 5)
 #: Language names used by the language filter.
 LANGUAGES = ["English", "French"]
-#: Result cap used by the top-k job.
-TOP_N = 100
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Deal the rows round-robin over every core when the scan has fewer splits.
-
-    Cleaning a citation, decoding an export row or parsing an XML fragment
-    costs far more CPU than reading it, and a compact file can be a single
-    split.  A large table already has at least one split per core, and then
-    nothing is shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
-
-
-def raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A raw input table whose rows each need heavy cleaning (see :func:`spread_rows`)."""
-    return spread_rows(table(spark, root, name))
-
-
 def exports(spark: SparkSession, root: str) -> DataFrame:
     """Typed paper records of the interchange rows."""
-    return X.typed_papers(raw_table(spark, root, "paper_exports"))
+    return X.typed_papers(table(spark, root, "paper_exports"))
 
 
 def lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +118,7 @@ def author_rows_job(spark, root):
 
 
 def papers_table_job(spark, root):
-    return TB.papers_table(rows(spark, root))
+    return TB.papers_from_records(prepared(spark, root))
 
 
 def authors_table_job(spark, root):
@@ -152,12 +133,17 @@ def author_paper_counts_job(spark, root):
     return TB.author_paper_counts(TB.pairs_table(rows(spark, root)))
 
 
+def coauthor_pairs_job(spark, root):
+    """Which authors of the export publish together, and on how many papers."""
+    return TB.coauthor_pairs(TB.with_full_name(rows(spark, root)))
+
+
 def typed_exports_job(spark, root):
     return exports(spark, root)
 
 
 def decode_nested_job(spark, root):
-    return X.decode_nested(raw_table(spark, root, "paper_exports"))
+    return X.decode_nested(table(spark, root, "paper_exports"))
 
 
 def write_papers_csv_job(spark, root):
@@ -188,12 +174,11 @@ def load_author_store_job(spark, root):
 # ---------------------------------------------------------------- author search
 
 def _store(spark, root):
-    return P.store_tables(exports(spark, root), lookup(spark, root))
+    return P.search_tables(exports(spark, root), lookup(spark, root))
 
 
 def match_authors_job(spark, root):
-    _, a, _ = _store(spark, root)
-    return S.match_authors(a, table(spark, root, "author_queries"))
+    return S.match_authors(TB.authors_table(rows(spark, root)), table(spark, root, "author_queries"))
 
 
 def author_papers_job(spark, root):
@@ -258,14 +243,14 @@ def search_papers_job(spark, root):
 
 def top_matches_job(spark, root):
     papers = exports(spark, root)
-    return S.top_matches(papers, top_keyword(papers), WINDOW_START, WINDOW_END, TOP_N)
+    return S.top_matches(papers, top_keyword(papers), WINDOW_START, WINDOW_END)
 
 
 def harvest_papers_job(spark, root):
-    citations = _citations(spark, root)
-    papers = C.normalize_citations(citations)
-    target = scratch_path(spark, "harvest")
-    return P.harvest(citations, top_keyword(papers), WINDOW_START, WINDOW_END, TOP_N, target)
+    """The papers for the keyword that callers request most often."""
+    requests = R.validate_search_requests(table(spark, root, "search_requests")).where(F.col("keyword").isNotNull())
+    keyword = requests.groupBy("keyword").count().orderBy(F.desc("count"), "keyword").first()["keyword"]
+    return P.harvest(_citations(spark, root), keyword, WINDOW_START, WINDOW_END, path=scratch_path(spark, "harvest"))
 
 
 def keyword_monthly_trend_job(spark, root):
@@ -277,7 +262,7 @@ def keyword_monthly_trend_job(spark, root):
 # ---------------------------------------------------------------- citations
 
 def _citations(spark, root):
-    return raw_table(spark, root, "citations")
+    return table(spark, root, "citations")
 
 
 def assemble_dates_job(spark, root):
@@ -329,13 +314,12 @@ def citation_date_conflicts_job(spark, root):
 
 
 def latest_citations_job(spark, root):
-    latest = V.latest_citations(_citations(spark, root))
-    return latest.select("pmid", "batch_id", "fetched_at",
-                         F.col("MedlineCitation.Article.ArticleTitle").alias("title"))
+    titles = _citations(spark, root).select("batch_id", "fetched_at", "MedlineCitation.PMID", F.col("MedlineCitation.Article.ArticleTitle").alias("title"))
+    return V.latest_citations(titles, F.col("PMID")).select("pmid", "batch_id", "fetched_at", "title")
 
 
 def reject_xml_records_job(spark, root):
-    return XML.reject_xml_records(raw_table(spark, root, "medline_xml"))
+    return XML.reject_xml_records(table(spark, root, "medline_xml"))
 
 
 # ---------------------------------------------------------------- trends

@@ -11,7 +11,8 @@ from citespark.operators import tables as TB
 from citespark.operators import trends as TR
 from citespark.operators.citations import normalize_citations
 from citespark.operators.versions import latest_citations, with_valid_pmid
-from citespark.session import scratch_path
+from citespark.schemas import PAPER_COLUMNS
+from citespark.session import materialized
 from citespark.sources import csv as CSV
 from citespark.sources.store import read_tables, write_tables
 
@@ -21,19 +22,21 @@ def harvest(citations: DataFrame, keyword: str, start, end,
             overwrite: bool = True) -> DataFrame:
     """Clean the corpus, keep the ``max_returns`` best matches, optionally write them.
 
-    The latest fetched version of each citation is used.  Cleaning is one
-    narrow stage.  The matching records are written once to the shared
-    checkpoint folder, and both the ranking and the records of the chosen
-    papers are read from there, so the corpus is shuffled and cleaned once.
+    The latest fetched version of each citation is used.  All versions are
+    searched where they lie; which one is the latest is found from ids and
+    fetch times alone, so only matching records are ever shuffled in full.
+    They are written once, for the ranking and for the chosen papers.
     Returns the harvested paper records (read back when written).
     """
     if max_returns < 1:
         raise ValueError("max_returns must be at least 1")
-    papers = normalize_citations(latest_citations(citations))
-    matches = materialized(S.search_papers(papers, keyword, start, end), "harvest-matches")
+    papers = normalize_citations(citations, keep=("fetched_at", "batch_id"))
+    newest = latest_citations(citations.select("fetched_at", "batch_id", "MedlineCitation.PMID"), F.col("PMID"))
+    found = S.search_papers(papers, keyword, start, end).join(newest, ["pmid", "fetched_at", "batch_id"], "left_semi")
+    matches = materialized(found.dropDuplicates(["pmid"]), "harvest-matches")
     top = S.rank_matches(matches, max_returns)
     chosen = (matches.join(top.select("pmid", "rank"), "pmid").orderBy("rank")
-              .select(*papers.columns))
+              .select(*PAPER_COLUMNS))
     if path is None:
         return chosen
     if overwrite:
@@ -58,13 +61,6 @@ def fetch_and_normalize(citations: DataFrame, ids: DataFrame, id_col: str = "pmi
     return S.fetch_by_ids(normalize_citations(latest_citations(needed)), ids, id_col, list_col)
 
 
-def materialized(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet under the shared checkpoint folder and read back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def store_tables(papers: DataFrame, lookup: DataFrame,
                  materialize: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Typed paper records to the (papers, authors, pairs) tables.
@@ -85,6 +81,20 @@ def store_tables(papers: DataFrame, lookup: DataFrame,
     return TB.papers_from_records(prepared), TB.authors_table(rows), TB.pairs_table(rows)
 
 
+def search_tables(papers: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three tables as far as author search needs them.
+
+    Papers carry only the columns that a search returns.  A digest of all paper
+    columns stands for the rest, so papers that differ in it stay apart.
+    """
+    prepared = A.prepare_records(papers, lookup)
+    digest = F.sha2(F.to_json(F.struct(*TB.PAPERS_TABLE_COLUMNS)), 256).alias("_digest")
+    prepared = materialized(prepared.select("pmid", "title", "pubdate", "journal", "numauthors", "authors", digest), "author-search")
+    rows = A.rows_from_prepared(prepared.select("pmid", "numauthors", "authors"))
+    found = prepared.select("pmid", "title", "pubdate", "journal", "numauthors", "_digest").distinct().drop("_digest")
+    return found, TB.authors_table(rows), TB.pairs_table(rows)
+
+
 def load_author_store(papers: DataFrame, lookup: DataFrame, root: str,
                       names: dict[str, str] | None = None) -> dict[str, str]:
     """Reshape records into the three tables and store them under ``root``."""
@@ -97,6 +107,7 @@ def load_and_search(papers: DataFrame, lookup: DataFrame, queries: DataFrame, ro
     """Store the three tables, then return one paper per matching author and query."""
     load_author_store(papers, lookup, root, names)
     p, a, pr = read_tables(papers.sparkSession, root, names)
+    p = p.select("pmid", "title", "pubdate", "journal", "numauthors")
     matched = S.match_authors(a, queries)
     return S.search_authors(S.author_papers(matched, pr, p))
 

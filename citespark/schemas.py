@@ -53,11 +53,6 @@ PAPERS_TABLE_COLUMNS = [
     "keywords", "language",
 ]
 
-#: Columns of one author row: the paper without its author list, plus one author.
-AUTHOR_ROW_COLUMNS = [c for c in PAPER_COLUMNS if c != "authors"] + [
-    "firstauthor", "first", "last", "initials", "numauthors",
-]
-
 #: A raw citation as parsed from one ``PubmedArticle`` element.  Every leaf is
 #: text so that attributes are ignored and inline markup survives.
 MEDLINE_CITATION_DDL = (
@@ -78,8 +73,3 @@ MEDLINE_CITATION_DDL = (
 
 #: Schema handed to ``from_xml`` for one ``PubmedArticle`` fragment.
 PUBMED_ARTICLE_DDL = f"MedlineCitation STRUCT<{MEDLINE_CITATION_DDL}>, _corrupt_record STRING"
-
-MONTHLY_SERIES = T.StructType([
-    T.StructField("month", T.DateType()),
-    T.StructField("n_papers", T.LongType()),
-])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from citespark.functions.ids import clean_id
 from citespark.functions.text import strip
+from citespark.operators.citations import normalize_citations
 from citespark.schemas import PUBMED_ARTICLE_DDL
 
 ARTICLE_TAG = "PubmedArticle"
@@ -23,22 +24,32 @@ END_TAG = f"</{ARTICLE_TAG}>"
 XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
                "columnNameOfCorruptRecord": "_corrupt_record"}
 
-# Name of the root element: skips an XML declaration, comments and a doctype.
-_ROOT = r"^\s*(?:<\?[^>]*\?>\s*)?(?:<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*<([A-Za-z_][\w.:-]*)"
+# What may stand around the root element: white space, comments and instructions.
+_AROUND = r"(?:\s++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)"
+# Name of the root element, after a byte-order mark and a doctype if there are any.
+_ROOT = rf"^\x{{FEFF}}?(?:{_AROUND}|<!DOCTYPE[^>]*>)*+<([A-Za-z_][\w.:-]*)"
+# The text after the root element's first closing tag.
+_REST = _ROOT + r"(?s:.*?)</\1\s*>((?s:.*))\z"
 
 
 def root_name(xml: Column) -> Column:
     return F.regexp_extract(xml, _ROOT, 1)
 
 
+def ends_with_root(xml: Column) -> Column:
+    """Whether nothing but comments and white space follows the root element."""
+    return F.regexp_extract(xml, _REST, 2).rlike(rf"^{_AROUND}*+\z")
+
+
 def parse_fragments(fragments: DataFrame, xml_col: str = "xml") -> DataFrame:
     """Parse every fragment; adds ``_root``, ``MedlineCitation`` and ``_corrupt_record``."""
-    parsed = F.from_xml(F.col(xml_col), PUBMED_ARTICLE_DDL, XML_OPTIONS)
+    text = F.col(xml_col)
+    parsed = F.from_xml(F.regexp_replace(text, r"^\x{FEFF}", ""), PUBMED_ARTICLE_DDL, XML_OPTIONS)
     # The parse is the output of a one-row generator.  A filter on its fields
     # then stays above it; from a plain projection the optimizer would copy
     # the whole parse into every branch of a pushed-down predicate and parse
     # each fragment many times.
-    one = F.array(F.struct(root_name(F.col(xml_col)).alias("_root"), parsed.alias("_p")))
+    one = F.array(F.struct(F.when(ends_with_root(text), root_name(text)).otherwise("").alias("_root"), parsed.alias("_p")))
     return (fragments.select("*", F.inline_outer(one))
             .withColumn("MedlineCitation", F.col("_p.MedlineCitation"))
             .withColumn("_corrupt_record", F.col("_p._corrupt_record")).drop("_p"))
@@ -95,3 +106,8 @@ def read_citation_files(spark: SparkSession, path: str) -> DataFrame:
 def read_citations(spark: SparkSession, path: str) -> DataFrame:
     """Usable parsed citations (``file_name``, ``MedlineCitation``) from XML files."""
     return accepted_fragments(read_citation_files(spark, path))
+
+
+def read_papers(spark: SparkSession, path: str) -> DataFrame:
+    """Paper records of all usable citations in XML files, with the ``file_name`` each came from."""
+    return normalize_citations(read_citations(spark, path), keep=("file_name",))

@@ -30,16 +30,16 @@ def ingest_xml_stream(spark: SparkSession, source: str, target: str, checkpoint:
                       timeout_seconds: float | None = None) -> DataFrame:
     """Append the papers of all files that have arrived under ``source``.
 
-    The language lookup is read once when the run starts and travels in the
-    plan as a constant, so no batch recomputes it; a changed lookup applies
-    from the next run.  Returns the target table as read back after the run.
+    The stored table keeps language codes.  They are translated when it is
+    read, so a changed lookup applies to all papers at once.  Returns the
+    target table as read back after the run, with names if ``lookup`` is given.
     """
     lines = (spark.readStream.option("lineSep", END_TAG)
              .option("maxFilesPerTrigger", files_per_trigger)
              .option("recursiveFileLookup", "true")
              .text(source)
              .withColumn("file_name", F.col("_metadata.file_name")))
-    papers = clean_articles(split_articles(lines), lookup, keep=("file_name",))
+    papers = clean_articles(split_articles(lines), keep=("file_name",))
     query = (papers.writeStream.format("parquet")
              .option("path", target)
              .option("checkpointLocation", checkpoint)
@@ -52,4 +52,5 @@ def ingest_xml_stream(spark: SparkSession, source: str, target: str, checkpoint:
         raise TimeoutError("ingest did not finish in time")
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(target)
+    stored = spark.read.parquet(target)
+    return translate_languages(stored, lookup) if lookup is not None else stored

@@ -163,11 +163,34 @@ def test_fetch_equals_cleaning_everything_first(spark, scale):
     assert _bag(got) == _bag(want.select(*got.columns))
 
 
-def test_spread_rows_only_spreads_compact_scans(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 1000, numPartitions=1)
-    spread = J.spread_rows(one)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    many = spark.range(0, 1000, numPartitions=cores)
-    assert J.spread_rows(many) is many
+def _reasons(spark, fragments):
+    rows = spark.createDataFrame(list(enumerate(fragments)), "fragment_id long, xml string").withColumn("file_name", F.lit("f"))
+    found = {r.fragment_id: r.reason for r in XML.reject_xml_records(rows).collect()}
+    return [found.get(i) for i in range(len(fragments))]
+
+
+def test_text_around_the_root_element(spark):
+    # Made-up fragments: only comments, instructions and white space may stand around the element.
+    good = ("<PubmedArticle><MedlineCitation><PMID>7</PMID><Article><Journal><Title>j</Title></Journal>"
+            "</Article></MedlineCitation></PubmedArticle>")
+    assert _reasons(spark, [good, "\ufeff" + good, "<!-- two\nlines -->\n" + good, good + "\n<!-- end\n -->\n"]) == [None] * 4
+    assert _reasons(spark, [good + "<b/>", good + "text", good + good, "", good[:-5]]) == ["malformed_xml"] * 5
+    assert _reasons(spark, ["<PubmedBookArticle><a>1</a></PubmedBookArticle>"]) == ["not_article"]
+
+
+def test_files_give_the_same_papers_as_fragments(spark, sf0001):
+    fragments = J.table(spark, sf0001, "medline_xml")
+    folder = tempfile.mkdtemp(prefix="deliveries-") + "/xml"
+    fragments.repartition(3).select("xml").write.text(folder)
+    read = XML.read_papers(spark, folder)
+    want = clean_articles(fragments)
+    assert read.columns == ["file_name", *PAPER_COLUMNS]
+    assert want.count() > 0 and _bag(read.drop("file_name")) == _bag(want)
+
+
+def test_append_rejects_a_file_without_header(spark, sf0001):
+    target = tempfile.mkdtemp(prefix="append-")
+    open(target + "/part-0.csv", "w").close()
+    with pytest.raises(ValueError):
+        CSV.append_papers_csv(J.exports(spark, sf0001), target)
+    assert os.listdir(target) == ["part-0.csv"]

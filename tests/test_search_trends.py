@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citespark.operators import search as S
+from citespark.operators import tables as TB
 from citespark.operators import trends as TR
 from citespark.plans import jobs as J
 from tests import model as M
@@ -51,7 +52,7 @@ def test_phrase_rules(spark):
     assert got == {1: 0, 2: 2}
 
 
-def test_request_matches_brute_force(spark, sf001, monkeypatch):
+def test_request_matches_brute_force(spark, sf001):
     papers = J.exports(spark, sf001)
     rows = _typed_rows(spark, sf001)
     kw = J.top_keyword(papers)
@@ -67,8 +68,6 @@ def test_request_matches_brute_force(spark, sf001, monkeypatch):
              (9, ",", D(1990, 1, 1), D(2030, 1, 1)), (10, ". &", D(1990, 1, 1), D(2030, 1, 1))]
     rdf = spark.createDataFrame(reqs, "request_id long, keyword string, start date, end date")
     got = set(map(tuple, S.request_matches(papers, rdf).collect()))
-    monkeypatch.setattr(S, "REQUESTS_BROADCAST_LIMIT", 0)
-    assert set(map(tuple, S.request_matches(papers, rdf).collect())) == got
     want = set()
     for rid, k, lo, hi in reqs:
         for r in rows:
@@ -188,16 +187,6 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     assert results[0] == results[1]
 
 
-def test_match_authors_without_broadcast(spark, sf0001, monkeypatch):
-    _, authors, _ = J._store(spark, sf0001)
-    queries = J.table(spark, sf0001, "author_queries")
-    cols = ("query_id", "fullname", "first", "last", "initials")
-    broadcast = set(map(tuple, S.match_authors(authors, queries).select(*cols).collect()))
-    monkeypatch.setattr(S, "TERMS_BROADCAST_LIMIT", 0)
-    shuffled = set(map(tuple, S.match_authors(authors, queries).select(*cols).collect()))
-    assert broadcast and shuffled == broadcast
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_author_papers_and_search_brute_force(spark, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -248,3 +237,18 @@ def test_facet_values_brute_force(spark, scale):
         want.add(("max_authors", str(max(counts))))
     got = [tuple(r) for r in TR.facet_values(J.prepared(spark, root)).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_coauthor_pairs(spark):
+    # Made-up author pairs: a repeated name, a label, a paper without id, one without surname.
+    rows = [(1, "a b", "b"), (1, "a b", "b"), (1, "c d", "d"), (1, "x", None), (2, "a b", "b"), (2, "c d", "d"),
+            (3, "None Listed", "None Listed"), (3, "a b", "b"), (None, "a b", "b"), (None, "c d", "d")]
+    pairs = spark.createDataFrame(rows, "pmid long, fullname string, last string")
+    assert set(map(tuple, TB.coauthor_pairs(pairs).collect())) == {("a b", "c d", 2), ("a b", "x", 1), ("c d", "x", 1)}
+
+
+def test_ranks_across_many_ranges(spark):
+    matches = spark.range(5000).selectExpr("id AS pmid", "id % 7 AS score").repartition(9)
+    want = sorted(((-(i % 7), i) for i in range(5000)))[:3000]
+    got = [(r["rank"], r.pmid, r.score) for r in S.rank_matches(matches, 3000).orderBy("rank").collect()]
+    assert got == [(n, i, -s) for n, (s, i) in enumerate(want, 1)]
