@@ -90,7 +90,7 @@ def text_languages(texts: list[str | None], model: LanguageModel) -> tuple[np.nd
     sizes = np.diff(text_words)
     filled = sizes > 0
     shares = np.zeros((len(texts), len(model.names)))
-    if not filled.any():
+    if not filled.any() or not model.names:
         return shares, filled
     logs = np.add.reduceat(model.table[slots], word_starts, axis=0)
     top = logs.max(axis=1, keepdims=True)
