@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citespark.llm.groups import written
+from citespark.session import materialized
 
 #: Turn numbers that are handled and rendered together.
 PART_TURNS = 1000
@@ -31,7 +31,7 @@ def render_chats(turns: DataFrame, template: str = "<|%s|>\n%s\n") -> DataFrame:
     rows = rows.withColumn("place", F.row_number().over(in_part))
     # Two hashes of 40 bits each: their sums can't overflow within eight million turns.
     hashes = [F.shiftrightunsigned(F.xxhash64("part", "place", "role", "text", F.lit(seed)), 24) for seed in (1, 2)]
-    rows = written(rows.select("conv_id", "part", "place", "role", "text", *(F.sum(h).over(in_part).alias(f"h{i}") for i, h in enumerate(hashes))), "turns")
+    rows = materialized(rows.select("conv_id", "part", "place", "role", "text", *(F.sum(h).over(in_part).alias(f"h{i}") for i, h in enumerate(hashes))), "turns")
 
     parts = rows.groupBy("conv_id", "part").agg(F.max("place").alias("n"), F.max("h0").alias("h0"), F.max("h1").alias("h1"))
     before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citespark.llm.groups import attach, written
+from citespark.llm.groups import attach
+from citespark.session import materialized
 
 
 def normalized(text: Column) -> Column:
@@ -29,7 +30,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     text = normalized(docs["text"])
     hashed = docs.select(docs["doc_id"], text.alias("text")).withColumn("hash", F.unhex(F.md5("text")))
     groups = hashed.groupBy("hash", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    groups = written(groups.select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "equal-texts")
+    groups = materialized(groups.select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "equal-texts")
     members = docs.select(docs["doc_id"], F.sha2(text, 256).alias("text_sha256"))
     found = attach(members, groups, "text_sha256", "group_size")
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))

@@ -5,20 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citespark.session import scratch_path
-
 #: A group with more than one row in so many is joined by broadcast; there can't
 #: be more such groups than this number, whatever the size of the data.
 MOST_LARGE_GROUPS = 1000
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def attach(members: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Left join of ``members`` to ``groups`` on ``key``, one row per member.
 

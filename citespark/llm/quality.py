@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citespark.llm.batches import text_chunks
-from citespark.llm.groups import attach, written
+from citespark.llm.groups import attach
 from citespark.llm.training import fit_logistic, sample_of
+from citespark.session import materialized
 
 
 def features(text: str) -> np.ndarray:
@@ -61,7 +62,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: Column | None = Non
     host = docs["source"] if host is None else host
     path = docs["lang"] if path is None else path
     source = docs.select(docs["doc_id"], docs["text"], F.coalesce(host.cast("string"), F.lit("")).alias("host"), F.coalesce(path.cast("string"), F.lit("")).alias("path"))
-    judged = written(source.mapInArrow(judge, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, host string, path string, evidence double"), "evidence")
+    judged = materialized(source.mapInArrow(judge, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, host string, path string, evidence double"), "evidence")
 
     paths = judged.groupBy("host", "path").agg(F.count("*").alias("size"), F.sum("evidence").alias("good"))
     hosts = paths.groupBy("host").agg(F.sum("size").alias("host_size"), F.sum("good").alias("host_good"))
@@ -76,7 +77,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: Column | None = Non
 
     k = strength(hosts, "host_size", F.col("host_good") / F.col("host_size"), F.lit(mean))
     hosts = hosts.select("host", "host_size", ((F.col("host_good") + k * mean) / (F.col("host_size") + k)).alias("host_quality"))
-    paths = written(paths.join(hosts, "host"), "sites")
+    paths = materialized(paths.join(hosts, "host"), "sites")
     k = strength(paths, "size", F.col("good") / F.col("size"), F.col("host_quality"))
     quality = (F.col("good") + k * F.col("host_quality")) / (F.col("size") + k)
     key = F.concat_ws("\n", "host", "path")

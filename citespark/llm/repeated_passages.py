@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from citespark.llm.batches import text_chunks
 from citespark.llm.decontamination import words_of
-from citespark.llm.groups import attach, written
+from citespark.llm.groups import attach
+from citespark.session import materialized
 
 GRAM = 8
 #: Neighbours in sorted order that each suffix is compared with, on either side.
@@ -123,11 +124,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     those with a null id or text; rows with one id are one document.
     """
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).where("doc_id is not null and text is not null")
-    suffixes = written(_suffixes(docs, min_words), "suffixes")
-    grams = written(suffixes.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1"), "repeated-words")
+    suffixes = materialized(_suffixes(docs, min_words), "suffixes")
+    grams = materialized(suffixes.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1"), "repeated-words")
     repeated = attach(suffixes, grams, "gram", "size").where("size is not null")
     places = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("place", "gram", "size")).alias("places"))
-    contexts = written(_contexts(docs.join(places, "doc_id"), min_words), "suffix-contexts")
+    contexts = materialized(_contexts(docs.join(places, "doc_id"), min_words), "suffix-contexts")
     spans = _matches(contexts, "after", "before", min_words).unionByName(_matches(contexts, "before", "after", min_words))
 
     in_doc = Window.partitionBy("doc_id").orderBy("start", "stop")

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from citespark.llm.batches import text_chunks
 from citespark.llm.components import connected_components
-from citespark.llm.groups import attach, written
+from citespark.llm.groups import attach
+from citespark.session import materialized
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 SPACES = re.compile(rb"[\x20\x09-\x0D]+")
@@ -160,10 +161,10 @@ def close_links(prints: DataFrame, distance: int) -> DataFrame:
     fingerprints that are connected anyhow are linked to the same one.
     """
     total, pairs = bit_statistics(prints)
-    rows = written(_bucket_rows(prints, choose_parts(total, pairs, distance)), "buckets")
+    rows = materialized(_bucket_rows(prints, choose_parts(total, pairs, distance)), "buckets")
     key = F.xxhash64("part", "value")
     sizes = rows.groupBy(key.alias("key")).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    pieces = attach(rows.withColumn("key", key), written(sizes, "bucket-sizes"), "key", "size").where("size > 1")
+    pieces = attach(rows.withColumn("key", key), materialized(sizes, "bucket-sizes"), "key", "size").where("size > 1")
     count = F.ceil(F.col("size") / BUCKET).cast("int")
     own = F.pmod(F.xxhash64("bits", F.lit(7)), count).cast("int")
     others = F.explode(F.sequence(F.lit(0), count - 1))
@@ -248,12 +249,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     ``doc_id`` that links lead to.  Equal fingerprints are first made one.
     Null ids belong to the group of their text but never name it.
     """
-    prints = written(fingerprints(docs, shingle), "fingerprints")
-    groups = written(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size")), "distinct-fingerprints")
+    prints = materialized(fingerprints(docs, shingle), "fingerprints")
+    groups = materialized(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size")), "distinct-fingerprints")
     near = connected_components(close_links(groups, distance))
     joined = groups.join(near, groups["bits"] == near["node"], "left").select("bits", "first_id", "size", F.coalesce("component", "bits").alias("component"))
-    joined = written(joined, "joined-fingerprints")
+    joined = materialized(joined, "joined-fingerprints")
     names = joined.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("prints"))
     named = attach(joined, names, "component", "prints").select("bits", "size", "component_id")
-    found = attach(prints, written(named, "named-fingerprints"), "bits", "size")
+    found = attach(prints, materialized(named, "named-fingerprints"), "bits", "size")
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")

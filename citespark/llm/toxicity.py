@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citespark.llm.batches import text_chunks
-from citespark.llm.groups import written
 from citespark.llm.training import fit_logistic, sample_of
+from citespark.session import materialized
 
 #: Letters of other scripts that look like Latin ones, and digits and signs that stand for letters.
 HOMOGLYPHS = str.maketrans("авеікмнорсухѕјԁոαβεικνορτυχ", "abeikmhopcyxsjdnabeikvoptux") | str.maketrans("013457@$", "oieastas")
@@ -76,7 +76,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     term, but is found in clean documents only, becomes an exception.
     """
     labelled = sample_of(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null"))
-    sample = written(docs.select("doc_id", "text").join(labelled, "doc_id").select("text", "toxic").distinct(), "labelled-texts")
+    sample = materialized(docs.select("doc_id", "text").join(labelled, "doc_id").select("text", "toxic").distinct(), "labelled-texts")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):

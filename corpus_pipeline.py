@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citespark.llm import bpe, decontamination, exact_dedup, quality, simhash
-from citespark.llm.groups import written
 from citespark.llm.queries import table, vocabulary
+from citespark.session import materialized
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -59,5 +59,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the table ``documents``."""
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = materialized(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs
