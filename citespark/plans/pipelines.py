@@ -134,17 +134,20 @@ def trend_report(papers: DataFrame, lookup: DataFrame, dates=None, journals=None
 
     The monthly series is computed once and written to the shared checkpoint
     folder (it is at most a few hundred rows); both scopes and all statistics
-    are read from it, so the records are scanned and decoded a single time.
+    are read from it.  A paper whose records carry several dates counts in each
+    of their months; ``conflicting_papers`` says how many such papers there are.
     """
     prepared = filtered(prepared_papers(papers, lookup), dates, journals, num_authors, languages)
     counts = TR.monthly_counts(prepared)
     series = materialized(TR.fill_months(counts, dates[0], dates[1]) if dates is not None
                           else TR.fill_months(counts), "monthly-series")
+    conflicting = TR.conflicting_ids(prepared).count()
     parts = []
     for scope, s in (("full", series), ("trimmed", TR.trim_months(series))):
         summary = TR.range_summary(s)
         stats = TR.describe_months(s)
         parts.append(stats.join(summary, F.lit(True), "left")
                      .select(F.lit(scope).alias("scope"), "first_month", "last_month", "total",
-                             "caption", "months", "mean", "std", "min", "q1", "median", "q3", "max"))
+                             "caption", "months", "mean", "std", "min", "q1", "median", "q3", "max",
+                             F.lit(conflicting).cast("long").alias("conflicting_papers")))
     return parts[0].unionByName(parts[1])

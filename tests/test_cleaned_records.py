@@ -57,3 +57,13 @@ def test_filters_rows_and_report(spark):
     report = {r.scope: r for r in P.trend_report(papers, lookup, dates=("2019-12-01", "2020-03-31")).collect()}
     assert (report["full"].months, report["full"].total, report["full"].mean) == (4, 2, 0.5)
     assert (report["trimmed"].months, report["trimmed"].total, report["trimmed"].max) == (3, 2, 1)
+    assert report["full"].conflicting_papers == 0
+
+
+def test_report_counts_papers_with_several_dates(spark):
+    papers = spark.createDataFrame([
+        _paper(1, dt.date(2020, 1, 5)), _paper(1, dt.date(2020, 2, 5)), _paper(2, dt.date(2020, 2, 9)),
+        _paper(2, dt.date(2020, 2, 9)), _paper(3, dt.date(2020, 1, 1), "k"), _paper(3, dt.date(2020, 1, 2), "k")], PAPER)
+    lookup = spark.createDataFrame(LOOKUP, "code string, language string")
+    assert {(r.scope, r.total, r.conflicting_papers) for r in P.trend_report(papers, lookup).collect()} == {("full", 4, 2), ("trimmed", 4, 2)}
+    assert {r.conflicting_papers for r in P.trend_report(papers, lookup, journals=["j"]).collect()} == {1}
