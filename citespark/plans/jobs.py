@@ -246,13 +246,26 @@ def top_matches_job(spark, root):
     return S.top_matches(papers, top_keyword(papers), WINDOW_START, WINDOW_END)
 
 
-def harvest_papers_job(spark, root):
-    """The papers for the keyword that callers request most often."""
+def _harvested(spark, root):
+    """The papers for the keyword that callers request most often, written as CSV and read back."""
     requests = R.validate_search_requests(table(spark, root, "search_requests")).where(F.col("keyword").isNotNull())
     keyword = requests.groupBy("keyword").count().orderBy(F.desc("count"), "keyword").first()["keyword"]
     return P.harvest(_citations(spark, root), keyword, WINDOW_START, WINDOW_END, path=scratch_path(spark, "harvest"))
 
 
+def harvest_papers_job(spark, root):
+    return _harvested(spark, root)
+
+
+def topic_author_search_job(spark, root):
+    """Who publishes on a topic: harvest its papers into a file, load the file
+    into the author store and answer every author query from there."""
+    names = {"papers": "topic_papers", "authors": "topic_authors", "pairs": "topic_pairs"}
+    found = P.load_and_list(_harvested(spark, root), lookup(spark, root), table(spark, root, "author_queries"),
+                            scratch_path(spark, "topic-author-store"), names)
+    return found.select("query_id", "fullname", "firstauthor", "pmid", "title", "pubdate", "journal", "numauthors")
+
+
 def keyword_monthly_trend_job(spark, root):
     papers = exports(spark, root)
     found = S.search_papers(papers, top_keyword(papers), WINDOW_START, WINDOW_END)

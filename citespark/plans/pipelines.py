@@ -105,11 +105,19 @@ def load_author_store(papers: DataFrame, lookup: DataFrame, root: str,
 def load_and_search(papers: DataFrame, lookup: DataFrame, queries: DataFrame, root: str,
                     names: dict[str, str] | None = None) -> DataFrame:
     """Store the three tables, then return one paper per matching author and query."""
+    return S.search_authors(load_and_list(papers, lookup, queries, root, names))
+
+
+def load_and_list(papers: DataFrame, lookup: DataFrame, queries: DataFrame, root: str,
+                  names: dict[str, str] | None = None) -> DataFrame:
+    """Store the three tables, then return every paper of each matching author and query.
+
+    Someone listed on a paper both as first and as later author gives two rows.
+    """
     load_author_store(papers, lookup, root, names)
     p, a, pr = read_tables(papers.sparkSession, root, names)
     p = p.select("pmid", "title", "pubdate", "journal", "numauthors")
-    matched = S.match_authors(a, queries)
-    return S.search_authors(S.author_papers(matched, pr, p))
+    return S.author_papers(S.match_authors(a, queries), pr, p)
 
 
 def prepared_papers(papers: DataFrame, lookup: DataFrame) -> DataFrame:

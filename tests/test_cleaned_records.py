@@ -67,3 +67,18 @@ def test_report_counts_papers_with_several_dates(spark):
     lookup = spark.createDataFrame(LOOKUP, "code string, language string")
     assert {(r.scope, r.total, r.conflicting_papers) for r in P.trend_report(papers, lookup).collect()} == {("full", 4, 2), ("trimmed", 4, 2)}
     assert {r.conflicting_papers for r in P.trend_report(papers, lookup, journals=["j"]).collect()} == {1}
+
+
+def test_every_paper_of_matching_authors(spark, tmp_path):
+    # Made-up papers: one author listed twice, one paper without authors.
+    ann, bob = ("ann", "lee", "a"), ("bob", "ray", "b")
+    listed = {1: [(1, *ann), (2, *bob), (3, *ann)], 2: [(1, *bob), (2, *ann)], 3: []}
+    papers = spark.createDataFrame([(*_paper(i, dt.date(2020, 1, 5))[:3], a, *_paper(i, None)[4:]) for i, a in listed.items()], PAPER)
+    lookup = spark.createDataFrame(LOOKUP, "code string, language string")
+    queries = spark.createDataFrame([(1, None, None, "lee", None), (2, None, None, None, None), (3, None, None, "zzz", None)],
+                                    "query_id long, any_nm string, first_nm string, last_nm string, initials_nm string")
+    found = P.load_and_list(papers, lookup, queries, str(tmp_path), {"papers": "p"}).collect()
+    lee = [(True, 1), (False, 1), (False, 2)]
+    assert sorted((r.firstauthor, r.pmid) for r in found if r.query_id == 1) == sorted(lee)
+    assert sorted((r.firstauthor, r.pmid) for r in found if r.query_id == 2) == sorted([*lee, (False, 1), (True, 2)])
+    assert {r.query_id for r in found} == {1, 2}
