@@ -23,6 +23,7 @@ from citespark.operators import tables as TB
 from citespark.operators import trends as TR
 from citespark.operators import versions as V
 from citespark.plans import pipelines as P
+from citespark.schemas import PAPER_COLUMNS
 from citespark.session import scratch_path
 from citespark.sources import csv as CSV
 from citespark.sources import exports as X
@@ -318,6 +319,18 @@ def normalize_citations_job(spark, root):
     return C.normalize_citations(_citations(spark, root), keep=("batch_id", "fetched_at"))
 
 
+def refresh_paper_store_job(spark, root):
+    """The stored papers after two deliveries: the later half of the batches
+    first, then the earlier half, which must not replace newer versions."""
+    batches = _citations(spark, root)
+    middle = batches.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    early = F.coalesce(F.col("batch_id") <= F.lit(middle), F.lit(False))
+    first = scratch_path(spark, "paper-store")
+    P.refresh_paper_store(batches.where(~early), first)
+    stored = P.refresh_paper_store(batches.where(early), scratch_path(spark, "paper-store"), first)
+    return stored.select("batch_id", "fetched_at", *PAPER_COLUMNS)
+
+
 def citation_monthly_counts_job(spark, root):
     return V.citation_monthly_counts(_citations(spark, root))
 

@@ -46,6 +46,22 @@ def harvest(citations: DataFrame, keyword: str, start, end,
     return CSV.read_papers_csv(citations.sparkSession, path)
 
 
+def refresh_paper_store(batches: DataFrame, path: str, stored: str | None = None) -> DataFrame:
+    """Add fetched citations to the paper table at ``stored`` and write the result to ``path``.
+
+    The result has one row per paper, its most recently fetched usable version.
+    Batches may arrive late, out of order or twice: the outcome is that of one
+    run over all of them.  ``path`` must be new, so a run that fails leaves the
+    stored table whole and can be repeated.
+    """
+    spark = batches.sparkSession
+    papers = normalize_citations(batches, keep=("batch_id", "fetched_at"))
+    if stored is not None:
+        papers = spark.read.parquet(stored).unionByName(papers)
+    latest_citations(papers, F.col("pmid").cast("string")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def fetch_and_normalize(citations: DataFrame, ids: DataFrame, id_col: str = "pmid_text",
                         list_col: str | None = "list_id") -> DataFrame:
     """Paper records for every requested ID list, from the latest fetched versions.

@@ -82,3 +82,20 @@ def test_every_paper_of_matching_authors(spark, tmp_path):
     assert sorted((r.firstauthor, r.pmid) for r in found if r.query_id == 1) == sorted(lee)
     assert sorted((r.firstauthor, r.pmid) for r in found if r.query_id == 2) == sorted([*lee, (False, 1), (True, 2)])
     assert {r.query_id for r in found} == {1, 2}
+
+
+def test_paper_store_refresh_in_any_order(spark, tmp_path):
+    def version(batch, day, title, pmid="7"):
+        citation = {**CITATION, "PMID": pmid, "Article": {**CITATION["Article"], "ArticleTitle": title}}
+        return batch, dt.datetime(2020, 1, day), citation
+
+    # Made-up batches: a re-fetched paper, its newest version without a usable id, another paper.
+    batches = [[version(1, 1, "old"), version(1, 1, "other", "8")], [version(2, 5, "new")], [version(3, 9, "bad", "x")]]
+    schema = f"batch_id long, fetched_at timestamp_ntz, MedlineCitation STRUCT<{MEDLINE_CITATION_DDL}>"
+    for run, order in enumerate([(0, 1, 2), (2, 1, 0, 1)]):
+        stored = None
+        for step, i in enumerate(order):
+            path = f"{tmp_path}/{run}-{step}"
+            papers = P.refresh_paper_store(spark.createDataFrame(batches[i], schema), path, stored)
+            stored = path
+        assert sorted((r.pmid, r.title, r.batch_id) for r in papers.collect()) == [(7, "new", 2), (8, "other", 1)]
