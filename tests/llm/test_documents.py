@@ -102,6 +102,15 @@ def test_repeated_passages(spark):
     assert repeated_passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_in_many_different_surroundings(spark):
+    shared = prose(51, 60)
+    texts = [(i, f"{prose(1000 + i, 44)} a{i} {shared} z{i} {prose(5000 + i, 44)}") for i in range(400)]
+    texts += [(900, " ".join(f"{prose(9000 + i, 44)} a{i} {prose(52, 55)}" for i in range(100))), (901, prose(52, 55))]
+    got = repeated_passages.repeated_passages(frame(spark, texts)).collect()
+    assert {(r.doc_id, r.start, r.stop, r.other_id, r["first"]) for r in got if r.doc_id < 900} == {(i, 45, 105, int(i == 0), i == 0) for i in range(400)}
+    assert sorted(r.start for r in got if r.doc_id == 900) == list(range(45, 10_000, 100))
+
+
 def test_snapshots_of_longer_chats_go(spark):
     # Made-up chats: 1 and 2 begin 3, 4 equals 3, 5 differs in a role, 6 has repeated and unnumbered turns.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", "bye")]
