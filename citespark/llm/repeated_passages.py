@@ -108,9 +108,10 @@ def _candidates(docs: DataFrame, min_words: int) -> DataFrame:
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Stretches of at least ``min_words`` words that another document has too.
 
-    Columns: ``doc_id``, ``start`` and ``stop`` (word positions; touching
-    stretches are one), ``other_id`` (the least id with a part of it) and
-    ``first`` (no smaller id has any of it, so this copy can stay).  Case and ASCII
+    Columns: ``doc_id``, ``start`` and ``stop`` (word positions), ``other_id``
+    (the least other id with a part of it) and ``first`` (no smaller id has any
+    stretch of it, so this copy can stay).  Touching stretches with the same
+    ``first`` are one; those that differ in it can overlap.  Case and ASCII
     punctuation don't matter.  Documents without repeats don't appear, nor do
     those with a null id or text; rows with one id are one document.
     """
@@ -131,8 +132,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     first = spans.where("doc_id = least").join(following, "key").select("doc_id", "start", "stop", "other_id")
     spans = first.unionByName(later.select("doc_id", "start", "stop", F.col("least").alias("other_id")))
 
-    in_doc = Window.partitionBy("doc_id").orderBy("start", "stop")
+    # What can stay and what can go is joined apart, or a kept passage would go with the one it touches.
+    spans = spans.withColumn("first", F.col("doc_id") < F.col("other_id"))
+    in_doc = Window.partitionBy("doc_id", "first").orderBy("start", "stop")
     reached = F.max("stop").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
     islands = spans.withColumn("fresh", (F.col("start") > F.coalesce(reached, F.lit(-1))).cast("int")).withColumn("island", F.sum("fresh").over(in_doc))
-    found = islands.groupBy("doc_id", "island").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("other_id").alias("other_id"))
-    return found.select("doc_id", "start", "stop", "other_id", (F.col("doc_id") < F.col("other_id")).alias("first"))
+    found = islands.groupBy("doc_id", "first", "island").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("other_id").alias("other_id"))
+    return found.select("doc_id", "start", "stop", "other_id", "first")

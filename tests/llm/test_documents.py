@@ -111,6 +111,13 @@ def test_passages_in_many_different_surroundings(spark):
     assert sorted(r.start for r in got if r.doc_id == 900) == list(range(45, 10_000, 100))
 
 
+def test_touching_passages_keep_a_first_copy_each(spark):
+    one, two = prose(53, 60), prose(54, 60)
+    docs = frame(spark, [(3, one), (10, f"{one} {two}"), (20, two)])
+    got = {(r.doc_id, r.start, r.stop, r.other_id, r["first"]) for r in repeated_passages.repeated_passages(docs).collect()}
+    assert got == {(3, 0, 60, 10, True), (10, 0, 60, 3, False), (10, 60, 120, 20, True), (20, 0, 60, 10, False)}
+
+
 def test_snapshots_of_longer_chats_go(spark):
     # Made-up chats: 1 and 2 begin 3, 4 equals 3, 5 differs in a role, 6 has repeated and unnumbered turns.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", "bye")]
