@@ -118,6 +118,12 @@ def test_touching_passages_keep_a_first_copy_each(spark):
     assert got == {(3, 0, 60, 10, True), (10, 0, 60, 3, False), (10, 60, 120, 20, True), (20, 0, 60, 10, False)}
 
 
+def test_one_first_copy_among_very_many(spark):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit(prose(55, 52)).alias("text"))
+    got = repeated_passages.repeated_passages(docs).groupBy("first", "other_id").count().collect()
+    assert {(r["first"], r.other_id, r["count"]) for r in got} == {(True, 1, 1), (False, 0, 59_999)}
+
+
 def test_snapshots_of_longer_chats_go(spark):
     # Made-up chats: 1 and 2 begin 3, 4 equals 3, 5 differs in a role, 6 has repeated and unnumbered turns.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", "bye")]
