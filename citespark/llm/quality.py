@@ -39,7 +39,7 @@ def fit_evidence(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]
     return fit_logistic(np.array(sample["x"].tolist()), sample["quality"].to_numpy())
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, host: Column | None = None, path: Column | None = None, threshold: float = 0.5) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, host: Column | None = None, path: Column | None = None, threshold: float = 0.5, id_column: str = "doc_id") -> DataFrame:
     """``doc_id``, ``host``, ``path``, ``evidence``, ``site_quality``, ``score``, ``accepted``.
 
     ``evidence`` is the chance of good quality by the text alone.  Its mean over
@@ -49,7 +49,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: Column | None = Non
     takes the place of the global one in the document's own odds.  By default
     the host is ``source`` and the path its documents of one ``lang``.  Null
     hosts and paths are sites of their own; null and empty texts are judged by
-    the same evidence.
+    the same evidence.  ``id_column`` is the column given back as ``doc_id``;
+    labels always belong to the document's own ``doc_id``.
     """
     weights, offset = fit_evidence(docs, labels)
 
@@ -61,7 +62,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: Column | None = Non
 
     host = docs["source"] if host is None else host
     path = docs["lang"] if path is None else path
-    source = docs.select(docs["doc_id"], docs["text"], F.coalesce(host.cast("string"), F.lit("")).alias("host"), F.coalesce(path.cast("string"), F.lit("")).alias("path"))
+    source = docs.select(docs[id_column].alias("doc_id"), docs["text"], F.coalesce(host.cast("string"), F.lit("")).alias("host"), F.coalesce(path.cast("string"), F.lit("")).alias("path"))
     judged = materialized(source.mapInArrow(judge, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, host string, path string, evidence double"), "evidence")
 
     paths = judged.groupBy("host", "path").agg(F.count("*").alias("size"), F.sum("evidence").alias("good"))

@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the
 folder with the tables ``labels`` and ``benchmark``.  All but the last return
-documents with their columns unchanged.  ``run`` writes every stage's result
+documents with their columns unchanged and a ``row_key``, by which rows are
+dropped: ids can be null or repeated.  ``run`` writes every stage's result
 under ``spark.checkpoint.dir`` before the next one reads it.
 """
 
@@ -16,24 +17,44 @@ from citespark.llm.queries import table, vocabulary
 from citespark.session import materialized
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that no two rows share, written so that it can't change.
+
+    Keys are in the order of ``doc_id``, null ids last; rows with one id are told apart.
+    """
+    if "row_key" in docs.columns:
+        return docs
+    step = F.lit(str(2**63)).cast("decimal(19,0)")
+    key = F.coalesce(F.col("doc_id").cast("decimal(19,0)"), step) * step + F.monotonically_increasing_id().cast("decimal(19,0)")
+    return materialized(docs.withColumn("row_key", key.cast("decimal(38,0)")), "keyed")
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row's key in place of its id."""
+    return docs.withColumn("doc_id", F.col("row_key"))
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; documents with a null id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose keys are the ids in ``dropped``."""
+    return docs.join(dropped.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return without(docs, quality.quality_scores(docs, table(spark, folder, "labels")).where("not accepted"))
+    docs = keyed(docs)
+    return without(docs, quality.quality_scores(docs, table(spark, folder, "labels"), id_column="row_key").where("not accepted"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of equal texts, the document with the smallest id."""
-    return without(docs, exact_dedup.duplicate_groups(docs).where("not kept"))
+    """Of equal texts, one row with the smallest id."""
+    docs = keyed(docs)
+    return without(docs, exact_dedup.duplicate_groups(by_key(docs)).where("not kept"))
 
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each near-duplicate group, the document with the smallest id."""
-    return without(docs, simhash.near_duplicates(docs, shingle=3, distance=3).where("doc_id <> component_id"))
+    """Of each near-duplicate group, one row with the smallest id."""
+    docs = keyed(docs)
+    return without(docs, simhash.near_duplicates(by_key(docs), shingle=3, distance=3).where("doc_id <> component_id"))
 
 
 def no_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
