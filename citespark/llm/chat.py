@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citespark.session import materialized
 
-#: Turn numbers that are handled and rendered together.
+#: Turn numbers that are handled together, and most turns in one text.
 PART_TURNS = 1000
 
 
@@ -18,8 +18,9 @@ def render_chats(turns: DataFrame, template: str = "<|%s|>\n%s\n") -> DataFrame:
     role and text of all turns so far marks each beginning of a conversation;
     one whose full hash is another's beginning is dropped, and of equal ones the
     least ``conv_id`` stays.  Columns: ``conv_id``, ``part``, ``n_turns``,
-    ``text``.  A conversation gives one row for each ``PART_TURNS`` turn numbers,
-    in the order of ``part``, so that a huge one is never gathered.
+    ``text``.  A conversation is one row, or one for each ``PART_TURNS`` turns if
+    it has more, in the order of ``part``, so that a huge one is never gathered.
+    Only the order of turn numbers counts, not where they begin.
 
     Repeated turns count once; turns without a number come last; a null role is
     ``unknown`` and a null text empty.  Turns without ``conv_id`` are left out.
@@ -29,21 +30,28 @@ def render_chats(turns: DataFrame, template: str = "<|%s|>\n%s\n") -> DataFrame:
     rows = rows.withColumn("part", part)
     in_part = Window.partitionBy("conv_id", "part").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     rows = rows.withColumn("place", F.row_number().over(in_part))
-    # Two hashes of 40 bits each: their sums can't overflow within eight million turns.
-    hashes = [F.shiftrightunsigned(F.xxhash64("part", "place", "role", "text", F.lit(seed)), 24) for seed in (1, 2)]
-    rows = materialized(rows.select("conv_id", "part", "place", "role", "text", *(F.sum(h).over(in_part).alias(f"h{i}") for i, h in enumerate(hashes))), "turns")
-
-    parts = rows.groupBy("conv_id", "part").agg(F.max("place").alias("n"), F.max("h0").alias("h0"), F.max("h1").alias("h1"))
+    rows = materialized(rows.select("conv_id", "part", "place", "role", "text"), "turns")
     before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("conv_id")
+    sizes = rows.groupBy("conv_id", "part").agg(F.max("place").alias("n"))
+    sizes = materialized(sizes.select("conv_id", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"), F.sum("n").over(whole).alias("n_all")), "parts")
+    # From here on, a turn's place is that in the whole conversation.
+    rows = rows.join(sizes, ["conv_id", "part"]).withColumn("place", F.col("place") + F.col("n_before"))
+
+    # Two hashes of 40 bits each: their sums can't overflow within eight million turns.
+    hashes = [F.shiftrightunsigned(F.xxhash64("place", "role", "text", F.lit(seed)), 24) for seed in (1, 2)]
+    so_far = Window.partitionBy("conv_id", "part").orderBy("place")
+    prefixes = materialized(rows.select("conv_id", "part", "place", "n_all", *(F.sum(h).over(so_far).alias(f"h{i}") for i, h in enumerate(hashes))), "beginnings")
+    parts = prefixes.groupBy("conv_id", "part", "n_all").agg(F.max("h0").alias("h0"), F.max("h1").alias("h1"))
     names = ("n", "h0", "h1")
-    parts = parts.select("conv_id", "part", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in names), *(F.sum(c).over(whole).alias(f"{c}_all") for c in names))
-    prefixes = rows.select("conv_id", "part", "place", "h0", "h1").join(parts, ["conv_id", "part"])
-    own = [F.col("place") + F.col("n_before"), F.col("h0") + F.col("h0_before"), F.col("h1") + F.col("h1_before")]
+    parts = parts.select("conv_id", "part", "n_all", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in names[1:]), *(F.sum(c).over(whole).alias(f"{c}_all") for c in names[1:]))
+    prefixes = prefixes.drop("n_all").join(parts, ["conv_id", "part"])
+    own = [F.col("place"), F.col("h0") + F.col("h0_before"), F.col("h1") + F.col("h1_before")]
     begun = prefixes.where(own[0] < F.col("n_all")).select(*(c.alias(n) for c, n in zip(own, names))).distinct()
     full = parts.groupBy(*(F.col(f"{c}_all").alias(c) for c in names)).agg(F.min("conv_id").alias("conv_id"))
     kept = full.join(begun, list(names), "left_anti").select("conv_id")
 
     turn = F.struct("place", F.format_string(template, "role", "text").alias("text"))
+    rows = rows.withColumn("part", F.floor((F.col("place") - 1) / PART_TURNS))
     texts = rows.join(kept, "conv_id", "left_semi").groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     return texts.select("conv_id", "part", F.size("turns").alias("n_turns"), F.array_join("turns.text", "").alias("text"))

@@ -131,11 +131,20 @@ def test_snapshots_of_longer_chats_go(spark):
     rows += [(5, 0, "system", "hi"), (6, 0, None, "a"), (6, 0, None, "a"), (6, None, "user", None), (None, 0, "user", "lost")]
     rows += [(7, i, "user", str(i)) for i in range(2500)]
     got = chat.render_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), "%s:%s;").collect()
-    assert {(r.conv_id, r.text) for r in got if r.conv_id < 7} == {(3, "user:hi;assistant:hello;user:bye;"), (5, "system:hi;"), (6, "unknown:a;"), (6, "user:;")}
+    assert {(r.conv_id, r.text) for r in got if r.conv_id < 7} == {(3, "user:hi;assistant:hello;user:bye;"), (5, "system:hi;"), (6, "unknown:a;user:;")}
     parts = sorted((r.part, r.n_turns) for r in got if r.conv_id == 7)
     assert parts == [(0, 1000), (1, 1000), (2, 500)]
 
 
+def test_chats_are_cut_by_length_not_by_turn_number(spark):
+    # Made-up chats: 1 has high turn numbers, 3 begins 2 but is numbered from 1, 4 is long and ends without a number.
+    rows = [(1, i, "user", str(i)) for i in range(998, 1002)] + [(2, i, "user", str(i)) for i in range(1200)] + [(3, i + 1, "user", str(i)) for i in range(1100)]
+    rows += [(4, i, "user", f"n{i}") for i in range(1500)] + [(4, None, "user", "end")]
+    got = chat.render_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), "%s:%s;").collect()
+    assert sorted((r.conv_id, r.part, r.n_turns) for r in got) == [(1, 0, 4), (2, 0, 1000), (2, 1, 200), (4, 0, 1000), (4, 1, 501)]
+    assert next(r.text for r in got if r.conv_id == 4 and r.part == 1).endswith("user:n1499;user:end;")
+
+
 def test_toxic_words_and_their_disguises(spark):
     # Made-up insult and texts; the exception is a phrase that holds it harmlessly.
     texts = [(i, prose(i, 60) + (" you zorgle " if i % 4 == 0 else " ") + prose(-i, 20)) for i in range(400)]
