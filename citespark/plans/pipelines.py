@@ -9,7 +9,7 @@ from citespark.operators import authors as A
 from citespark.operators import search as S
 from citespark.operators import tables as TB
 from citespark.operators import trends as TR
-from citespark.operators.citations import normalize_citations
+from citespark.operators.citations import accepted_citations, normalize_citations
 from citespark.operators.versions import latest_citations, with_valid_pmid
 from citespark.schemas import PAPER_COLUMNS
 from citespark.session import materialized
@@ -22,7 +22,7 @@ def harvest(citations: DataFrame, keyword: str, start, end,
             overwrite: bool = True) -> DataFrame:
     """Clean the corpus, keep the ``max_returns`` best matches, optionally write them.
 
-    The latest fetched version of each citation is used.  All versions are
+    The latest usable version of each citation is used.  All versions are
     searched where they lie; which one is the latest is found from ids and
     fetch times alone, so only matching records are ever shuffled in full.
     They are written once, for the ranking and for the chosen papers.
@@ -31,7 +31,8 @@ def harvest(citations: DataFrame, keyword: str, start, end,
     if max_returns < 1:
         raise ValueError("max_returns must be at least 1")
     papers = normalize_citations(citations, keep=("fetched_at", "batch_id"))
-    newest = latest_citations(citations.select("fetched_at", "batch_id", "MedlineCitation.PMID"), F.col("PMID"))
+    usable = accepted_citations(citations).select("fetched_at", "batch_id", "MedlineCitation.PMID")
+    newest = latest_citations(usable, F.col("PMID"))
     found = S.search_papers(papers, keyword, start, end).join(newest, ["pmid", "fetched_at", "batch_id"], "left_semi")
     matches = materialized(found.dropDuplicates(["pmid"]), "harvest-matches")
     top = S.rank_matches(matches, max_returns)

@@ -28,8 +28,8 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
 _AROUND = r"(?:\s++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)"
 # Name of the root element, after a byte-order mark and a doctype if there are any.
 _ROOT = rf"^\x{{FEFF}}?(?:{_AROUND}|<!DOCTYPE[^>]*>)*+<([A-Za-z_][\w.:-]*)"
-# The text after the root element's first closing tag.
-_REST = _ROOT + r"(?s:.*?)</\1\s*>((?s:.*))\z"
+# Text in which tags have no meaning.
+_VERBATIM = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
 
 
 def root_name(xml: Column) -> Column:
@@ -37,8 +37,20 @@ def root_name(xml: Column) -> Column:
 
 
 def ends_with_root(xml: Column) -> Column:
-    """Whether nothing but comments and white space follows the root element."""
-    return F.regexp_extract(xml, _REST, 2).rlike(rf"^{_AROUND}*+\z")
+    """Whether nothing but comments and white space follows the root element.
+
+    Elements of the root's name may lie inside it, so its tags are counted: they
+    must balance at the end of the text and nowhere before.
+    """
+    bare = F.rtrim(F.regexp_replace(F.regexp_replace(xml, _VERBATIM, ""), r"\s+\z", ""))
+    name = F.concat(F.lit(r"\Q"), root_name(xml), F.lit(r"\E"))
+    tag = F.concat(F.lit("</"), name, F.lit(r"\s*+>|<"), name, F.lit(r"""(?=[\s/>])(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""))
+    steps = F.transform(F.regexp_extract_all(bare, tag, F.lit(0)), lambda t: F.when(t.startswith("</"), -1).when(t.endswith("/>"), 0).otherwise(1))
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("ends"))
+    count = F.aggregate(steps, start, lambda a, step: F.struct(
+        (a["depth"] + step).alias("depth"), (a["ends"] + (a["depth"] + step == 0).cast("int")).alias("ends")))
+    last = F.element_at(F.regexp_extract_all(bare, tag, F.lit(0)), -1)
+    return F.coalesce((root_name(xml) != "") & (count["depth"] == 0) & (count["ends"] == 1) & bare.endswith(last), F.lit(False))
 
 
 def parse_fragments(fragments: DataFrame, xml_col: str = "xml") -> DataFrame:

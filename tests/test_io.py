@@ -194,3 +194,17 @@ def test_append_rejects_a_file_without_header(spark, sf0001):
     with pytest.raises(ValueError):
         CSV.append_papers_csv(J.exports(spark, sf0001), target)
     assert os.listdir(target) == ["part-0.csv"]
+
+
+def test_ends_of_elements(spark):
+    """Closing tags inside comments or nested elements of the same name don't end an element."""
+    mc = "<MedlineCitation><PMID>5</PMID><Article><Journal><Title>a</Title></Journal></Article></MedlineCitation>"
+    # Made-up fragments, some of them deliberately broken.
+    cases = [(f"<PubmedArticle>{mc}<!-- </PubmedArticle> --></PubmedArticle>", None),
+             (f"<!-- a --><PubmedArticle id='>'>{mc}</PubmedArticle><!-- b --> ", None),
+             ("<Note><Note>x</Note></Note>", "not_article"), ("<a.b x='/>'><a.b/></a.b>", "not_article"),
+             ("<Note/><Note/>", "malformed_xml"), (f"<PubmedArticle>{mc}</PubmedArticle> text", "malformed_xml"),
+             (f"<PubmedArticle>{mc}</PubmedArticle><PubmedArticle/>", "malformed_xml"), ("<PubmedArticle/>", "missing_pmid")]
+    fragments = spark.createDataFrame([(i, "f", x) for i, (x, _) in enumerate(cases)], "fragment_id long, file_name string, xml string")
+    found = {r.fragment_id: r.reason for r in XML.reject_xml_records(fragments).collect()}
+    assert [found.get(i) for i in range(len(cases))] == [reason for _, reason in cases]

@@ -252,3 +252,29 @@ def test_ranks_across_many_ranges(spark):
     want = sorted(((-(i % 7), i) for i in range(5000)))[:3000]
     got = [(r["rank"], r.pmid, r.score) for r in S.rank_matches(matches, 3000).orderBy("rank").collect()]
     assert got == [(n, i, -s) for n, (s, i) in enumerate(want, 1)]
+
+
+def test_harvest_takes_the_newest_usable_version(spark):
+    """A paper whose newest version lacks its article is found through the one before."""
+    from citespark.plans.pipelines import harvest
+    from citespark.schemas import MEDLINE_CITATION_DDL
+    def cite(pmid, title):
+        date = {"Year": "2010", "Month": "May", "Day": "3"}
+        return {"PMID": pmid, "Article": title and {"ArticleTitle": title, "Journal": {"Title": "j", "JournalIssue": {"PubDate": date}}}}
+    # Made-up citations: paper 1 was fetched again without its article, paper 2 with another title.
+    rows = [(1, dt.datetime(2024, 1, 1), cite("1", "Heart one")), (2, dt.datetime(2024, 2, 1), cite("1", None)),
+            (1, dt.datetime(2024, 1, 1), cite("2", "Heart two")), (2, dt.datetime(2024, 2, 1), cite("2", "Lung"))]
+    citations = spark.createDataFrame(rows, f"batch_id long, fetched_at timestamp_ntz, MedlineCitation struct<{MEDLINE_CITATION_DDL}>")
+    assert [(r.pmid, r.title) for r in harvest(citations, "heart", D(2000, 1, 1), D(2020, 1, 1)).collect()] == [(1, "heart one")]
+
+
+def test_languages_leave_records_in_place(spark, sf0001):
+    """Even if the planner may broadcast next to nothing, no exchange carries paper records."""
+    from citespark.operators.authors import author_rows
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    try:
+        found = author_rows(J.exports(spark, sf0001), J.lookup(spark, sf0001))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
