@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citespark.llm import bpe, chat, decontamination, exact_dedup, language, quality, repeated_passages, simhash, token_store, toxicity
+from citespark.llm import bpe, chat, decontamination, exact_dedup, language, manifest, quality, repeated_passages, simhash, token_store, toxicity, whitening
 from citespark.llm.training import held_out
 from citespark.session import scratch_path
 
@@ -79,3 +80,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """All passages of fifty words or more that several documents share."""
     return repeated_passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def tamper_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """A manifest of all documents, and whether it shows that some of their texts were put into lower case."""
+    docs = table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    text = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lowered).otherwise(F.col("text"))
+    changed = manifest.leaf_digest(*(F.col(c) for c in columns), text).alias("changed")
+    leaf = manifest.leaf_digest(*(F.col(c) for c in columns), F.col("text"))
+    found = manifest.dataset_manifest(docs, "lang", "doc_id", leaf, ["doc_id", changed])
+    found = found.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("witness")), 256).alias("proof_sha256"),
+                         manifest.folded_root(F.col("changed"), F.col("witness")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All finite embeddings on a grid of 1/64, whitened."""
+    usable = F.forall("embedding", lambda c: F.coalesce(~F.isnan(c) & (F.abs(c) < float("inf")), F.lit(False)))
+    grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = table(spark, folder, "embeddings").where(usable).select("vec_id", grid.alias("x"))
+    return whitening.whitened(vectors, ["vec_id"])

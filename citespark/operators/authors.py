@@ -8,10 +8,7 @@ from pyspark.sql import types as T
 
 from citespark.functions import names
 from citespark.functions.text import blank_to_null
-from citespark.session import materialized
-
-#: Distinct language lists, each of a few words, that are sent to every task.
-MOST_SENT = 100_000
+from citespark.session import sent_if_small
 
 
 def fill_blanks(papers: DataFrame) -> DataFrame:
@@ -79,8 +76,8 @@ def translate_languages(papers: DataFrame, lookup: DataFrame, column: str = "lan
 
     Records share few different language lists.  Each distinct list is
     translated once, by a join on its codes, and written, so their number is
-    known: as long as they are at most ``MOST_SENT`` they are sent to every
-    task, and records stay where they are.  A repeated code takes its least name.
+    known: unless there are very many they are sent to every task, and records
+    stay where they are.  A repeated code takes its least name.
     """
     names_ = lookup.where(F.col("code").isNotNull()).groupBy("code").agg(F.min("language").alias("_name"))
     lists = papers.select(F.col(column).alias("_codes")).where(F.size("_codes") > 0).distinct()
@@ -89,10 +86,7 @@ def translate_languages(papers: DataFrame, lookup: DataFrame, column: str = "lan
              .groupBy("_codes")
              .agg(F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_name", "_code").alias("v")))).alias("_pairs"))
              .select("_codes", F.col("_pairs.v").alias("_names")))
-    named = materialized(named, "language-lists")
-    if named.count() <= MOST_SENT:
-        named = F.broadcast(named)
-    return (papers.join(named, F.col(column) == F.col("_codes"), "left")
+    return (papers.join(sent_if_small(named, "language-lists"), F.col(column) == F.col("_codes"), "left")
             .withColumn(column, F.coalesce("_names", column)).select(*papers.columns))
 
 

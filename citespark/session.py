@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Settings every job relies on: ANSI semantics, a fixed time zone (dates and
 #: timestamps without zone must not shift), adaptive execution for skewed
@@ -67,3 +68,9 @@ def materialized(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(df: DataFrame, name: str, most: int = 100_000) -> DataFrame:
+    """``df`` written and read back, and sent to every task if it has at most ``most`` rows."""
+    written = materialized(df, name)
+    return F.broadcast(written) if written.count() <= most else written
