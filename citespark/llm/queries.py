@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citespark.llm import bpe, chat, decontamination, exact_dedup, language, manifest, quality, repeated_passages, simhash, token_store, toxicity, whitening
+from citespark.llm import bpe, chat, decontamination, exact_dedup, language, manifest, quality, repeated_passages, simhash, token_store, toxicity, whitening, wrappers
 from citespark.llm.training import held_out
 from citespark.session import scratch_path
 
@@ -96,9 +96,14 @@ def tamper_checks(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, by the template of its site."""
+    return wrappers.main_texts(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """All finite embeddings on a grid of 1/64, whitened."""
-    usable = F.forall("embedding", lambda c: F.coalesce(~F.isnan(c) & (F.abs(c) < float("inf")), F.lit(False)))
+    """All embeddings on a grid of 1/64, whitened; entries that are null, not finite or beyond the grid's longs drop theirs."""
+    usable = F.forall("embedding", lambda c: F.coalesce(~F.isnan(c) & (F.abs(c) < 2.0 ** 56), F.lit(False)))
     grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
     vectors = table(spark, folder, "embeddings").where(usable).select("vec_id", grid.alias("x"))
     return whitening.whitened(vectors, ["vec_id"])
