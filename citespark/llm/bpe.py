@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame
 from citespark.llm.batches import ragged_take, slices, text_chunks, to_bytes
 from citespark.llm.pretokens import boundaries
 
-#: Distinct pre-tokens whose ids a task remembers; beyond it the memory starts anew.
-CACHE_SIZE = 1_000_000
+#: Distinct pre-tokens whose ids a process remembers; beyond it the memory starts anew.
+CACHE_SIZE = 500_000
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -103,6 +104,13 @@ class Decoder:
         return ragged_take(self.data, self.starts[ids], sizes), ends[offsets]
 
 
+@lru_cache(1)
+def coders(ranks_path: str) -> tuple[PieceEncoder, Decoder]:
+    """The encoder and decoder of a ``.tiktoken`` vocabulary, which a process keeps for its later tasks."""
+    ranks = read_ranks(ranks_path)
+    return rank_encoder(ranks), Decoder(ranks)
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Token ids of every text: ``doc_id``, ``ids array<int>``.
 
@@ -110,7 +118,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_column: str = "doc_id"
     repeated; each row is encoded by itself, in place, without a shuffle.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = rank_encoder(read_ranks(ranks_path))
+        encoder, _ = coders(ranks_path)
         for batch in text_chunks(batches):
             ids, offsets = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
@@ -123,7 +131,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_column: str = "doc_id"
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """The bytes that the ids of ``encode_documents`` stand for: ``doc_id``, ``data``."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(read_ranks(ranks_path))
+        _, decoder = coders(ranks_path)
         for batch in batches:
             lists = batch.column("ids")
             data, offsets = decoder.decode(lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy())))
@@ -140,8 +148,7 @@ def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     decoding share one task, so neither ids nor bytes are written or shuffled.
     """
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(ranks_path)
-        encoder, decoder = rank_encoder(ranks), Decoder(ranks)
+        encoder, decoder = coders(ranks_path)
         decimals = Decoder({b"%d " % i: i for i in range(len(decoder.sizes))})
         for batch in text_chunks(batches):
             ids, offsets = encoder.encode([t or "" for t in batch.column("text").to_pylist()])

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,11 @@ from citespark.llm.range_coder import decode_block, encode_block
 BLOCKS = "part int, block int, doc_ids array<long>, sizes array<long>, payload binary"
 
 
+@lru_cache(1)
 def library_encoder(path: str) -> PieceEncoder:
     """An encoder by a ``tokenizers`` file whose pre-tokenizer is byte-level.
 
+    A process keeps its encoder, so later tasks profit from what it has learned.
     The library gets each distinct pre-token once.  Special tokens written out
     in a text are ordinary text.
     """
