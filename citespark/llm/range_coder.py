@@ -18,7 +18,7 @@ import numpy as np
 
 HEADER = struct.Struct("<4sIIIII")
 MAGIC = b"TCM1"
-LANES, LEAST_STEPS = 4096, 64
+LANES, LEAST_STEPS = 8192, 64
 WEIGHT_BITS, SHARE_BITS = 12, 20
 PAIR_SLOTS = 1 << 18
 #: Ids between refreshed order-0 shares, in steps of all lanes.
@@ -32,8 +32,9 @@ class _Model:
     def __init__(self, size: int, lanes: int, invert: bool):
         self.size, self.invert, self.step = size, invert, 0
         self.counts, self.fresh = np.ones(size, np.int64), []
-        self.next1, self.sure1 = np.zeros(size, np.int64), np.zeros(size, np.int64)
-        self.next2, self.sure2 = np.zeros(PAIR_SLOTS, np.int64), np.zeros(PAIR_SLOTS, np.int64)
+        # The id last seen after one and after two ids, times four, plus how sure it is.
+        self.after1, self.after2 = np.zeros(size, np.int32), np.zeros(PAIR_SLOTS, np.int32)
+        # How often each kind of guess was made, was right after two ids, or only after one.
         self.seen, self.right1, self.right2 = np.full(32, 16), np.full(32, 1), np.full(32, 1)
         self.last = np.zeros(lanes, np.int64)
         self.pair = np.zeros(lanes, np.int64)
@@ -46,49 +47,49 @@ class _Model:
             room = (1 << SHARE_BITS) - self.size
             share = 1 + self.counts * room // self.counts.sum()
             share[0] += (1 << SHARE_BITS) - share.sum()
-            self.below = np.append(0, np.cumsum(share)).astype(U)
+            self.share = share.astype(np.uint32)
+            self.below = np.append(0, np.cumsum(share)).astype(np.uint32)
             if self.invert:
-                self.owner = np.repeat(np.arange(self.size), share)
-        self.p1, self.p2 = self.next1[self.last], self.next2[self.pair]
-        same = self.p1 == self.p2
-        self.kind = self.sure2[self.pair] * 8 + self.sure1[self.last] * 2 + same
+                self.owner = np.repeat(np.arange(self.size, dtype=np.int32), share)
+        self.s1, self.s2 = self.after1.take(self.last), self.after2.take(self.pair)
+        self.p1, self.p2 = self.s1 >> 2, self.s2 >> 2
+        self.kind = ((self.s2 & 3) << 3) + ((self.s1 & 3) << 1) + (self.p1 == self.p2)
         whole = (1 << WEIGHT_BITS) - 64
         weight2 = whole * self.right2 // self.seen
         weight1 = np.minimum(whole * self.right1 // self.seen, whole - weight2)
-        self.w1, self.w2 = weight1[self.kind].astype(U), weight2[self.kind].astype(U)
-        self.w0 = U(1 << WEIGHT_BITS) - self.w1 - self.w2
-        self.w1 <<= U(SHARE_BITS)
-        self.w2 <<= U(SHARE_BITS)
+        self.w0 = ((1 << WEIGHT_BITS) - weight1 - weight2).astype(U).take(self.kind)
+        self.w1, self.w2 = (weight1 << SHARE_BITS).astype(U).take(self.kind), (weight2 << SHARE_BITS).astype(U).take(self.kind)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each lane's id in the mixture, out of 2 ** 32."""
-        low = self.below[ids]
         self.hit1, self.hit2 = self.p1 == ids, self.p2 == ids
-        width = self.w0 * (self.below[ids + 1] - low) + self.w1 * self.hit1 + self.w2 * self.hit2
-        return self.w0 * low + self.w1 * (self.p1 < ids) + self.w2 * (self.p2 < ids), width
+        width = self.w0 * self.share.take(ids) + self.w1 * self.hit1 + self.w2 * self.hit2
+        return self.w0 * self.below.take(ids) + self.w1 * (self.p1 < ids) + self.w2 * (self.p2 < ids), width
 
     def find(self, at: np.ndarray) -> np.ndarray:
         """The id whose interval holds ``at`` in each lane."""
         swap = self.p1 > self.p2
-        near, far = np.where(swap, self.p2, self.p1), np.where(swap, self.p1, self.p2)
-        w_near, w_far = np.where(swap, self.w2, self.w1), np.where(swap, self.w1, self.w2)
-        near_ends, far_ends = self.w0 * self.below[near + 1], self.w0 * self.below[far + 1]
-        past_near = at >= near_ends + w_near
-        past_far = at >= far_ends + w_near + w_far
-        rest = at - w_near * past_near - w_far * past_far
-        found = self.owner[np.minimum(rest // self.w0, U((1 << SHARE_BITS) - 1)).astype(np.int64)]
-        found = np.where(~past_near & (at >= self.w0 * self.below[near]), near, found)
-        return np.where(past_near & ~past_far & (at >= w_near + self.w0 * self.below[far]), far, found)
+        near, far = np.minimum(self.p1, self.p2), np.maximum(self.p1, self.p2)
+        w_near = np.where(swap, self.w2, self.w1)
+        w_both = self.w1 + self.w2
+        near_start, far_start = self.w0 * self.below.take(near), self.w0 * self.below.take(far) + w_near
+        past_near = at >= near_start + self.w0 * self.share.take(near) + w_near
+        past_far = at >= far_start + self.w0 * self.share.take(far) + w_both - w_near
+        rest = at - np.where(past_far, w_both, w_near * past_near)
+        found = self.owner.take((rest // self.w0).astype(np.int64), mode="clip")
+        found = np.where(past_near | (at < near_start), found, near)
+        return np.where(past_near & ~past_far & (at >= far_start), far, found)
 
     def learn(self, ids: np.ndarray) -> None:
         hit1, hit2 = self.hit1, self.hit2
-        self.seen += np.bincount(self.kind, minlength=32)
-        self.right2 += np.bincount(self.kind[hit2], minlength=32)
-        self.right1 += np.bincount(self.kind[hit1 & ~hit2], minlength=32)
-        for following, sure, place, guess, hit in ((self.next1, self.sure1, self.last, self.p1, hit1), (self.next2, self.sure2, self.pair, self.p2, hit2)):
-            trust = sure[place]
-            following[place] = np.where(hit | (trust > 0), guess, ids)
-            sure[place] = np.where(hit, np.minimum(trust + 1, 3), np.maximum(trust - 1, 0))
+        found = np.bincount((self.kind << 2) + (hit2 * np.int32(2)) + hit1, minlength=128).reshape(32, 4)
+        self.seen += found.sum(axis=1)
+        self.right2 += found[:, 2] + found[:, 3]
+        self.right1 += found[:, 1]
+        fresh = (ids << 2).astype(np.int32)
+        for after, place, state, hit in ((self.after1, self.last, self.s1, hit1), (self.after2, self.pair, self.s2, hit2)):
+            trust = state & 3
+            after[place] = np.where(hit, state + (trust < 3), np.where(trust > 0, state - 1, fresh))
         self.pair = (self.last * 40503 + ids * 10007) & (PAIR_SLOTS - 1)
         self.last = ids
         self.fresh.append(ids)
