@@ -6,6 +6,7 @@ import base64
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from citespark.llm.batches import ragged_take, slices, text_chunks, to_bytes
 from citespark.llm.pretokens import boundaries
 
-#: Distinct pre-tokens whose ids a process remembers; beyond it the memory starts anew.
+#: Distinct pre-tokens whose ids a process remembers; beyond it those seen only once are forgotten.
 CACHE_SIZE = 500_000
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -22,27 +23,37 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 class PieceEncoder:
     """Encodes batches of texts, merging each distinct pre-token once.
 
-    ``merge`` turns a list of distinct pre-tokens (bytes) into their id lists.
+    ``merge`` turns a list of distinct pre-tokens (bytes) into their ids in a row
+    and the number of ids of each.
     """
 
-    def __init__(self, merge: Callable[[list[bytes]], list[list[int]]]):
+    def __init__(self, merge: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
         self.merge = merge
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids = np.empty(1 << 16, np.int32)
         self.starts = np.zeros(1, np.int64)
+        #: In how many batches each pre-token occurred.
+        self.uses = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keep what occurred in several batches, unless that is most of it."""
+        kept = np.flatnonzero(self.uses > 1)
+        kept = kept if len(kept) <= CACHE_SIZE // 2 else kept[:0]
+        sizes = np.diff(self.starts)[kept]
+        self.ids = ragged_take(self.ids, self.starts[kept], sizes)
+        pieces = list(self.known)
+        self.known = {pieces[old]: new for new, old in enumerate(kept.tolist())}
+        self.starts, self.uses = np.append(0, np.cumsum(sizes)), np.zeros(len(kept), np.int64)
 
     def _learn(self, pieces: list[bytes]) -> None:
-        found = self.merge(pieces)
+        flat, sizes = self.merge(pieces)
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        flat = np.fromiter((i for ids in found for i in ids), np.int32)
+        self.uses = np.append(self.uses, np.zeros(len(pieces), np.int64))
         used = self.starts[-1]
         if used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.empty(len(self.ids) + len(flat), np.int32)])
         self.ids[used:used + len(flat)] = flat
-        self.starts = np.append(self.starts, used + np.cumsum([len(ids) for ids in found]))
+        self.starts = np.append(self.starts, used + np.cumsum(sizes))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the offsets of each text's ids."""
@@ -63,6 +74,7 @@ class PieceEncoder:
         if new := [p for p in distinct if p not in self.known]:
             self._learn(new)
         place = np.array([self.known[p] for p in distinct], np.int64)
+        self.uses[place] += 1
         first, size = self.starts[place], self.starts[place + 1] - self.starts[place]
         which = coded.indices.to_numpy()
         sizes = size[which]
@@ -72,6 +84,11 @@ class PieceEncoder:
         return ragged_take(self.ids, first[which], sizes), np.append(ends[separators], ends[-1])
 
 
+def in_a_row(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all lists in a row, and the length of each."""
+    return np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), np.int64, len(lists))
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Merge ranks of a ``.tiktoken`` vocabulary file: token bytes to id."""
     with open(path, "rb") as lines:
@@ -83,7 +100,7 @@ def rank_encoder(ranks: dict[bytes, int]) -> PieceEncoder:
     import tiktoken
 
     merger = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return PieceEncoder(lambda pieces: [merger._encode_single_piece(p) for p in pieces])
+    return PieceEncoder(lambda pieces: in_a_row([merger._encode_single_piece(p) for p in pieces]))
 
 
 class Decoder:

@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citespark.llm.batches import text_chunks
-from citespark.llm.bpe import PieceEncoder
+from citespark.llm.bpe import PieceEncoder, in_a_row
 from citespark.llm.range_coder import decode_block, encode_block
 
+#: Pre-tokens handed to the library as one text.
+JOINED = 500
 BLOCKS = "part int, block int, doc_ids array<long>, sizes array<long>, payload binary"
 
 
@@ -31,15 +33,40 @@ def library_encoder(path: str) -> PieceEncoder:
     """An encoder by a ``tokenizers`` file whose pre-tokenizer is byte-level.
 
     A process keeps its encoder, so later tasks profit from what it has learned.
-    The library gets each distinct pre-token once.  Special tokens written out
-    in a text are ordinary text.
+    The library gets each distinct pre-token once.  Those that begin with a blank
+    are handed over as texts of many: it cuts a text before each blank, so their ids
+    are the same as alone.  Special tokens written out in a text are ordinary text.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return PieceEncoder(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)])
+    lengths = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, number in tokenizer.get_vocab().items():
+        # In the vocabulary, each byte is written as one character.
+        lengths[number] = len(token)
+
+    def ids_of(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def merge(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [p.decode() for p in pieces]
+        led = np.fromiter((t[0] == " " and not t.isspace() for t in texts), bool, len(texts))
+        joined = np.flatnonzero(led)
+        words = [texts[i] for i in joined.tolist()]
+        found, _ = in_a_row(ids_of(["".join(words[i:i + JOINED]) for i in range(0, len(words), JOINED)]))
+        ends = np.cumsum([len(pieces[i]) for i in joined.tolist()])
+        last = np.searchsorted(np.cumsum(lengths[found]), ends) + 1
+        alone, sizes_alone = in_a_row(ids_of([texts[i] for i in np.flatnonzero(~led).tolist()]))
+        sizes = np.empty(len(pieces), np.int64)
+        sizes[led], sizes[~led] = np.diff(last, prepend=0), sizes_alone
+        ids = np.empty(sizes.sum(), np.int32)
+        of_joined = np.repeat(led, sizes)
+        ids[of_joined], ids[~of_joined] = found, alone
+        return ids, sizes
+
+    return PieceEncoder(merge)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
