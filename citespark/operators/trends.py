@@ -218,3 +218,31 @@ __all__ = ["filter_dates", "filter_journals", "filter_author_count", "filter_lan
            "monthly_counts", "fill_months", "trim_months", "describe_months", "range_summary",
            "trend_band", "box_stats", "count_histogram", "conflicting_ids", "facet_values",
            "journal_paper_counts"]
+
+
+def trend_cube(prepared: DataFrame) -> DataFrame:
+    """Papers per month, journal, author count and set of languages, as a summary for all filter choices.
+
+    ``prepared`` are records with counted authors and named languages.  A paper whose
+    records differ counts in each of their combinations; records without a pmid or a
+    date are left out.
+    """
+    names = F.array_sort(F.array_distinct(F.array_compact(F.coalesce("language", F.array().cast("array<string>")))))
+    rows = prepared.where("pmid is not null and pubdate is not null").select(
+        F.trunc("pubdate", "month").alias("month"), "journal", "numauthors", names.alias("languages"), "pmid")
+    return rows.distinct().groupBy("month", "journal", "numauthors", "languages").agg(F.count("*").alias("n_papers"))
+
+
+def cube_counts(cube: DataFrame, months=None, journals=None, num_authors=None, languages=None) -> DataFrame:
+    """Monthly counts of the papers that pass a choice of filters, from the summary alone.
+
+    ``months`` and ``num_authors`` are inclusive ranges.  A paper in several of the
+    chosen languages counts once.
+    """
+    rows = cube.withColumnsRenamed({"month": "pubdate", "languages": "language"})
+    if months is not None:
+        rows = filter_dates(rows, *months)
+    rows = filter_journals(rows, journals)
+    if num_authors is not None:
+        rows = filter_author_count(rows, *num_authors)
+    return filter_languages(rows, languages).groupBy(F.col("pubdate").alias("month")).agg(F.sum("n_papers").alias("n_papers"))

@@ -15,8 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citespark.operators import answers as Q
 from citespark.operators import authors as A
 from citespark.operators import citations as C
+from citespark.operators import phrases as PH
 from citespark.operators import requests as R
 from citespark.operators import search as S
 from citespark.operators import tables as TB
@@ -24,7 +26,7 @@ from citespark.operators import trends as TR
 from citespark.operators import versions as V
 from citespark.plans import pipelines as P
 from citespark.schemas import PAPER_COLUMNS
-from citespark.session import scratch_path
+from citespark.session import materialized, scratch_path
 from citespark.sources import csv as CSV
 from citespark.sources import exports as X
 from citespark.sources import xml as XML
@@ -279,6 +281,26 @@ def _citations(spark, root):
     return table(spark, root, "citations")
 
 
+def _current_papers(spark, root):
+    """One record per paper: its newest usable version."""
+    return V.latest_citations(C.normalize_citations(_citations(spark, root), keep=("batch_id", "fetched_at")), F.col("pmid").cast("string"))
+
+
+def answer_search_requests_job(spark, root):
+    return Q.answer_search_requests(table(spark, root, "search_requests"), _current_papers(spark, root))
+
+
+def replay_search_requests_job(spark, root):
+    return Q.replay_search_requests(table(spark, root, "search_requests"), _citations(spark, root))
+
+
+def phrase_index_job(spark, root):
+    """Index the words of all current papers, and read their positions from the stored index."""
+    path = scratch_path(spark, "phrase-index")
+    PH.write_phrase_index(materialized(_current_papers(spark, root), "current-papers"), path)
+    return PH.read_word_positions(spark, path)
+
+
 def assemble_dates_job(spark, root):
     return C.assemble_dates(_citations(spark, root))
 
@@ -410,6 +432,11 @@ def facet_values_job(spark, root):
     return TR.facet_values(prepared(spark, root))
 
 
+def trend_cube_job(spark, root):
+    """Store the summary behind the dashboard's filters, and read it back."""
+    return materialized(TR.trend_cube(prepared(spark, root)), "trend-cube")
+
+
 def journal_monthly_trend_job(spark, root):
     papers = exports(spark, root)
     one = papers.join(F.broadcast(busiest_journals(papers, 1)), "journal", "left_semi")
