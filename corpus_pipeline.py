@@ -2,8 +2,9 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the
 folder with the tables ``labels`` and ``benchmark``.  All but the last return
-documents with their columns unchanged and a ``row_key``, by which rows are
-dropped: ids can be null or repeated.  ``run`` writes every stage's result
+documents with their columns unchanged and a key of each row, by which rows are
+dropped: ids can be null or repeated.  The key's column is known by its metadata
+and takes a name that is free, so documents may have columns of any name.  ``run`` writes every stage's result
 under ``spark.checkpoint.dir`` before the next one reads it.
 """
 
@@ -17,32 +18,46 @@ from citespark.llm.queries import table, vocabulary
 from citespark.session import materialized
 
 
+#: Marks the column of row keys; Parquet files keep it.
+KEY = {"content": "row keys of the corpus pipeline"}
+
+
+def key_of(docs: DataFrame) -> str | None:
+    """The name of the column with the rows' keys."""
+    return next((f.name for f in docs.schema if f.metadata == KEY), None)
+
+
 def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` that no two rows share, written so that it can't change.
+    """``docs`` with a key that no two rows share, written so that it can't change.
 
     Keys are in the order of ``doc_id``, null ids last; rows with one id are told apart.
     """
-    if "row_key" in docs.columns:
+    if key_of(docs):
         return docs
+    name = "row_key"
+    while name in docs.columns:
+        name = f"_{name}"
     step = F.lit(str(2**63)).cast("decimal(19,0)")
     key = F.coalesce(F.col("doc_id").cast("decimal(19,0)"), step) * step + F.monotonically_increasing_id().cast("decimal(19,0)")
-    return materialized(docs.withColumn("row_key", key.cast("decimal(38,0)")), "keyed")
+    return materialized(docs.select("*", key.cast("decimal(38,0)").alias(name, metadata=KEY)), "keyed")
 
 
 def by_key(docs: DataFrame) -> DataFrame:
     """``docs`` with the row's key in place of its id."""
-    return docs.withColumn("doc_id", F.col("row_key"))
+    return docs.withColumn("doc_id", F.col(key_of(docs)))
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose keys are the ids in ``dropped``."""
-    return docs.join(dropped.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(*docs.columns)
+    key = key_of(docs)
+    kept = docs.join(dropped.select(F.col("doc_id").alias(key)), key, "left_anti")
+    return kept.select(*(F.col(c).alias(c, metadata=KEY) if c == key else c for c in docs.columns))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     docs = keyed(docs)
-    return without(docs, quality.quality_scores(docs, table(spark, folder, "labels"), id_column="row_key").where("not accepted"))
+    return without(docs, quality.quality_scores(docs, table(spark, folder, "labels"), id_column=key_of(docs)).where("not accepted"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
