@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from citespark.session import materialized
 
-#: Turn numbers that are handled together, and most turns in one text.
+#: Turn numbers that are handled together, and by default the most turns in one text.
 PART_TURNS = 1000
 
 
-def render_chats(turns: DataFrame, template: str = "<|%s|>\n%s\n") -> DataFrame:
+def render_chats(turns: DataFrame, template: str = "<|%s|>\n%s\n", most_turns: int = PART_TURNS) -> DataFrame:
     """Render every conversation that isn't the beginning of a longer one.
 
     ``turns`` has ``conv_id``, ``turn``, ``role``, ``text``.  A rolling hash over
     role and text of all turns so far marks each beginning of a conversation;
     one whose full hash is another's beginning is dropped, and of equal ones the
     least ``conv_id`` stays.  Columns: ``conv_id``, ``part``, ``n_turns``,
-    ``text``.  A conversation is one row, or one for each ``PART_TURNS`` turns if
+    ``text``.  A conversation is one row, or one for each ``most_turns`` turns if
     it has more, in the order of ``part``, so that a huge one is never gathered.
     Only the order of turn numbers counts, not where they begin.
 
@@ -52,6 +52,6 @@ def render_chats(turns: DataFrame, template: str = "<|%s|>\n%s\n") -> DataFrame:
     kept = full.join(begun, list(names), "left_anti").select("conv_id")
 
     turn = F.struct("place", F.format_string(template, "role", "text").alias("text"))
-    rows = rows.withColumn("part", F.floor((F.col("place") - 1) / PART_TURNS))
+    rows = rows.withColumn("part", F.floor((F.col("place") - 1) / most_turns))
     texts = rows.join(kept, "conv_id", "left_semi").groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     return texts.select("conv_id", "part", F.size("turns").alias("n_turns"), F.array_join("turns.text", "").alias("text"))

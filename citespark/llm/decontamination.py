@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citespark.llm.batches import text_chunks
+from citespark.session import materialized
 
 #: Bytes of benchmark text in one automaton; a larger benchmark takes several scans.
 AUTOMATON_BYTES = 1_000_000
@@ -41,10 +42,8 @@ class ItemAutomaton:
         self.ends: dict[int, list[tuple[int, set[str]]]] = {}
         for name, text in texts:
             window = min(length, len(text))
-            for state, matched, i in self._walk(text, 0):
+            for state, matched, i in self._walk(text, 0, window):
                 if i >= window - 1:
-                    while self.size[self.link[state]] >= window:
-                        state = self.link[state]
                     found = self.ends.setdefault(state, [])
                     names = next((n for size, n in found if size == window), None)
                     if names is None:
@@ -80,14 +79,17 @@ class ItemAutomaton:
             last = self.link[last]
         return new
 
-    def _walk(self, text: list[int], first: int) -> Iterator[tuple[int, int, int]]:
+    def _walk(self, text: list[int], first: int, longest: int) -> Iterator[tuple[int, int, int]]:
+        """The state and length of the longest match that ends at each word, of up to ``longest`` words."""
         state = matched = 0
         for i, word in enumerate(text, first):
             while state and word not in self.next[state]:
                 state = self.link[state]
                 matched = self.size[state]
             if word in self.next[state]:
-                state, matched = self.next[state][word], matched + 1
+                state, matched = self.next[state][word], min(matched + 1, longest)
+                while self.size[self.link[state]] >= matched:
+                    state = self.link[state]
             yield state, matched, i
 
     def spans(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
@@ -102,7 +104,7 @@ class ItemAutomaton:
         starts, stops = edges[::2], edges[1::2]
         long = stops - starts >= self.shortest
         for start, stop in zip(starts[long].tolist(), stops[long].tolist()):
-            for state, matched, i in self._walk(codes[start:stop].tolist(), start):
+            for state, matched, i in self._walk(codes[start:stop].tolist(), start, self.length):
                 while state > 0:
                     for size, items in self.ends.get(state, ()):
                         if size <= matched:
@@ -115,6 +117,17 @@ class ItemAutomaton:
         return found, names
 
 
+def joined(spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    """Word ranges in order, those that touch or overlap as one."""
+    found: list[dict[str, int]] = []
+    for span in sorted(spans, key=lambda s: s["start"]):
+        if found and span["start"] <= found[-1]["stop"]:
+            found[-1]["stop"] = max(found[-1]["stop"], span["stop"])
+        else:
+            found.append(dict(span))
+    return found
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, length: int = 13) -> DataFrame:
     """Each document with the benchmark windows in its text.
 
@@ -122,7 +135,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, length: int = 13) -> Da
     ranges ``start``, ``stop`` within windows) and ``items`` (their ids as text).
     Null texts have no words, and an item without words no window.  Documents
     stay where they are; what each task holds of the benchmark is bounded, and
-    a benchmark beyond ``AUTOMATON_BYTES`` is searched part by part.
+    a benchmark beyond ``AUTOMATON_BYTES`` is searched part by part, which
+    doesn't change the result.
     """
     wanted = items.select(items["item_id"].cast("string").alias("item_id"), F.coalesce(items["text"], F.lit("")).alias("text"))
     size = wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -142,12 +156,16 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, length: int = 13) -> Da
                     words = words_of(text.as_py())
                     now, items_now = automaton.spans(words)
                     counts.append(len(words))
-                    spans.append((old_spans.as_py() if parts > 1 else []) + [{"start": a, "stop": b} for a, b in now])
+                    now = [{"start": a, "stop": b} for a, b in now]
+                    spans.append(joined(old_spans.as_py() + now) if parts > 1 else now)
                     names.append((old_names.as_py() if parts > 1 else []) + sorted(items_now))
                 types = batch.schema
                 yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(counts, pa.int64()), pa.array(spans, types.field("spans").type), pa.array(names, types.field("items").type)], ["row", "n_words", "spans", "items"])
 
         found = found.mapInArrow(search, schema)
+        if part + 1 < parts:
+            # A task holds one part of the benchmark at a time.
+            found = materialized(found, "benchmark-matches")
     return found
 
 

@@ -83,8 +83,8 @@ def text_languages(texts: list[str | None], model: LanguageModel) -> tuple[np.nd
     """Shares of each language in each text (texts x languages), and which texts have words.
 
     Every word was written in one language, which its trigrams make more or
-    less likely.  The shares are fitted with one, two and all languages; the
-    set with the best likelihood stands, less a penalty for each language.
+    less likely.  The languages are ordered by their shares in a mixture of all, and
+    added one by one until the likelihood, less a penalty for each, stops improving.
     """
     slots, word_starts, text_words = _trigrams(texts)
     sizes = np.diff(text_words)
@@ -96,18 +96,24 @@ def text_languages(texts: list[str | None], model: LanguageModel) -> tuple[np.nd
     top = logs.max(axis=1, keepdims=True)
     likely = np.exp(logs - top)
     first, sizes = text_words[:-1][filled], sizes[filled]
-    everything = np.ones((len(sizes), len(model.names)), np.float32)
-    best, score = _mixture(likely, first, sizes, everything)
+    best, _ = _mixture(likely, first, sizes, np.ones((len(sizes), len(model.names)), np.float32))
     order = np.argsort(-best, axis=1)
     penalty = np.log(sizes + 1.0) / 2
-    score = score - penalty * len(model.names)
-    for n in range(1, min(3, len(model.names))):
-        allowed = np.zeros_like(everything)
-        np.put_along_axis(allowed, order[:, :n], 1, axis=1)
-        found, likelihood = _mixture(likely, first, sizes, allowed)
-        better = likelihood - n * penalty >= score
-        score = np.where(better, likelihood - n * penalty, score)
-        best = np.where(better[:, None], found, best)
+    score = np.full(len(sizes), -np.inf)
+    growing = np.arange(len(sizes))
+    for n in range(1, len(model.names) + 1):
+        allowed = np.zeros((len(growing), len(model.names)), np.float32)
+        np.put_along_axis(allowed, order[growing, :n], 1, axis=1)
+        own = sizes[growing]
+        starts = np.cumsum(own) - own
+        words = likely if len(growing) == len(sizes) else likely[np.repeat(first[growing] - starts, own) + np.arange(own.sum())]
+        found, likelihood = _mixture(words, starts, own, allowed)
+        likelihood -= n * penalty[growing]
+        better = likelihood > score[growing]
+        growing = growing[better]
+        if not len(growing):
+            break
+        score[growing], best[growing] = likelihood[better], found[better]
     shares[filled] = best
     return shares, filled
 

@@ -35,6 +35,10 @@ BUCKET = 2048
 ROW_COST = 200
 
 
+#: Hashes whose bits are laid out together.
+BITS_AT_ONCE = 1 << 20
+
+
 def fingerprint(text: bytes, shingle: int) -> int:
     """A bit is set if it is set in over half of the hashes of all word shingles."""
     words = SPACES.sub(b" ", text.translate(LOWER)).strip(b" ")
@@ -46,9 +50,10 @@ def fingerprint(text: bytes, shingle: int) -> int:
     ends = np.append(blanks, len(words))[-count:].tolist()
     digest = xxhash.xxh64_intdigest
     hashes = np.fromiter((digest(words[a:b], 42) for a, b in zip(starts, ends)), np.uint64, count)
-    # Eight bits at once: each byte of a hash is spread over the bytes of a word, whose sums can't overflow within 255 rows.
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(count, 8), axis=1, bitorder="little")
-    ones = np.add.reduce(bits, axis=0, dtype=np.uint32)
+    ones = np.zeros(64, np.int64)
+    for i in range(0, count, BITS_AT_ONCE):
+        part = hashes[i:i + BITS_AT_ONCE]
+        ones += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.uint32)
     return int(np.packbits(2 * ones > count, bitorder="little").view(np.uint64)[0])
 
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from citespark.llm.batches import text_chunks
 from citespark.llm.training import fit_logistic, sample_of
@@ -21,7 +24,9 @@ from citespark.session import materialized
 #: Letters of other scripts that look like Latin ones, and digits and signs that stand for letters.
 HOMOGLYPHS = str.maketrans("авеікмнорсухѕјԁոαβεικνορτυχ", "abeikmhopcyxsjdnabeikvoptux") | str.maketrans("013457@$", "oieastas")
 WORD = re.compile(r"[^\W_]+")
-SHORTEST, LONGEST, MOST_TERMS = 4, 12, 5000
+SHORTEST, LONGEST = 4, 12
+#: A term needs so many toxic documents, and no more than this chance of being spread so unevenly by accident.
+LEAST_DOCUMENTS, CHANCE = 4, 1e-4
 
 
 def folded(text: str | None) -> str:
@@ -58,7 +63,10 @@ def evidence(text: str, matcher: ahocorasick.Automaton) -> tuple[float, float, f
             start = end + 1 - size
             if not start or not text[start - 1].isalnum():
                 (excused if weight is None else found).append((start, end, weight))
-    kept = [f for f in found if not any(a <= f[0] and f[1] <= b for a, b, _ in excused)]
+    # How far the exceptions reach that begin at or before each place.
+    excused.sort()
+    begins, reach = [a for a, _, _ in excused], list(accumulate((b for _, b, _ in excused), max, initial=-1))
+    kept = [f for f in found if reach[bisect_right(begins, f[0])] < f[1]]
     total = sum(f[2] for f in kept)
     return math.log1p(total), math.log1p(1000 * total / max(len(text), 200)), math.log1p(len({text[a:b + 1] for a, b, _ in kept}))
 
@@ -68,15 +76,29 @@ def _openings(text: str) -> set[str]:
     return {w[:n] for w in set(WORD.findall(text)) for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
 
 
+def _least_shingle(text: str) -> int:
+    """The least hash of five words in a row, which near copies mostly share."""
+    words = text.lower().split()
+    return min(xxh64_intdigest(" ".join(words[i:i + 5])) for i in range(max(len(words) - 4, 1))) >> 1
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Weigh the word beginnings that mark ``labels.toxic`` in at most ``training.SAMPLE`` documents.
 
-    Only terms that are much more frequent in toxic documents reach the driver,
-    at most ``MOST_TERMS``.  A longer word or a pair of words that begins with a
+    A term must be much more frequent in toxic documents, by a likelihood-ratio test,
+    however rare its language is among them.  Only such terms reach the driver; the
+    sample bounds their number.  A longer word or a pair of words that begins with a
     term, but is found in clean documents only, becomes an exception.
     """
     labelled = sample_of(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null"))
-    sample = materialized(docs.select("doc_id", "text").join(labelled, "doc_id").select("text", "toxic").distinct(), "labelled-texts")
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches):
+            marks = [_least_shingle(t or "") for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("text"), batch.column("toxic"), pa.array(marks, pa.int64())], ["text", "toxic", "mark"])
+
+    # One text stands for its near copies, so that their chance words don't count as many.
+    texts = docs.select("doc_id", "text").join(labelled, "doc_id").select("text", "toxic").mapInArrow(marked, "text string, toxic int, mark long")
+    sample = materialized(texts.groupBy("toxic", "mark").agg(F.min("text").alias("text")).select("text", "toxic"), "labelled-texts")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -92,8 +114,10 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
         return Lexicon({}, scale=(0.0, 0.0, 0.0, 3.0 if bad else -3.0))
     ratio = F.ln((F.col("bad") + 0.5) / (bad + 1)) - F.ln((F.col("clean") + 0.5) / (clean + 1))
     terms = sample.mapInArrow(counted, "term string, clean long, bad long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("bad").alias("bad"))
-    strong = terms.where(F.col("bad") >= max(4, bad // 80)).withColumn("weight", ratio).where("weight > 3")
-    rows = {r["term"]: (r["bad"], r["weight"]) for r in strong.orderBy(F.desc(F.col("bad") * F.col("weight")), "term").limit(MOST_TERMS).collect()}
+    seen, share = F.col("bad") + F.col("clean"), bad / (bad + clean)
+    surprise = F.col("bad") * F.ln(F.col("bad") / (seen * share)) + F.when(F.col("clean") > 0, F.col("clean") * F.ln(F.col("clean") / (seen * (1 - share)))).otherwise(0)
+    strong = terms.where((F.col("bad") >= LEAST_DOCUMENTS) & (surprise > -math.log(CHANCE))).withColumn("weight", ratio).where("weight > 3")
+    rows = {r["term"]: (r["bad"], r["weight"]) for r in strong.collect()}
     chosen: dict[str, float] = {}
     for term in sorted(rows, key=lambda t: (len(t), t)):
         if term.startswith(tuple(chosen)):
@@ -116,7 +140,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     exceptions = set()
     if chosen:
         seen = sample.mapInArrow(phrases, "phrase string, toxic int").groupBy("phrase").agg(F.count("*").alias("n"), F.max("toxic").alias("toxic"))
-        exceptions = {r["phrase"] for r in seen.where("toxic = 0 and n >= 3").orderBy(F.desc("n"), "phrase").limit(MOST_TERMS).collect()} - chosen.keys()
+        exceptions = {r["phrase"] for r in seen.where("toxic = 0 and n >= 3").collect()} - chosen.keys()
     lexicon = Lexicon(chosen, exceptions)
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,9 @@
 """Operators on documents against brute force and planted cases, odd rows included."""
 
+import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +96,19 @@ def test_contamination_by_brute_force(spark, monkeypatch):
     assert kept.columns == docs.columns and {r.doc_id: r.text for r in kept.collect()}[2] == prose(8, 300)
 
 
+def test_repetitive_texts_and_benchmark_parts(spark, monkeypatch):
+    items = spark.createDataFrame([("same", "a " * 2000), ("short", "b b"), ("one", prose(61, 30)), ("two", " ".join(prose(61, 30).split()[15:] + prose(62, 20).split()))], "item_id string, text string")
+    docs = frame(spark, [(1, "a " * 50_000), (2, "a " * 12 + "b b b"), (3, f"{prose(63, 2000)} {prose(61, 30)} {prose(62, 20)}"), (4, "a " * 20 + prose(64, 5000))])
+    found = []
+    for size in (1_000_000, 60):
+        monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", size)
+        got = {r.row.doc_id: (r.n_hit, r["items"]) for r in decontamination.contamination(docs, items).collect()}
+        assert got == {1: (50_000, ["same"]), 2: (3, ["short"]), 3: (50, ["one", "two"]), 4: (20, ["same"])}
+        # Both items together make a passage of over 40 words.
+        found.append({r.doc_id: r.text.strip() for r in decontamination.without_contamination(docs, items, longest=40).collect()})
+    assert found[0] == found[1] == {3: prose(63, 2000), 4: "a " * 20 + prose(64, 5000)}
+
+
 def test_repeated_passages(spark):
     shared = prose(50, 60)
     docs = frame(spark, [(1, prose(1, 100) + " " + shared), (2, shared + ". " + prose(2, 80)), (3, prose(3, 500)), (4, None), (5, "short"), (6, prose(4, 70) + " " + " ".join(shared.split()[:30]))])
@@ -158,6 +173,36 @@ def test_toxic_words_and_their_disguises(spark):
     assert toxicity.learn_lexicon(frame(spark, texts), labels.limit(0)).terms == {}
 
 
+def test_exceptions_cover_terms_by_place():
+    # Made-up terms and exceptions, some of which overlap, in random order and number.
+    words = ["bad", "badly", "bad luck", "luck", "too bad", "xbad", "worse", "worse luck bad"]
+    lexicon = toxicity.Lexicon({"bad": 1.0, "worse": 2.0, "luck": 0.5}, {"bad luck", "badly", "worse luck"})
+    matcher = lexicon.matcher()
+    for seed in range(200):
+        text = " ".join(random.Random(seed).choices(words, k=12))
+        starts = [i for i in range(len(text)) if not i or not text[i - 1].isalnum()]
+        hidden = [(i, i + len(e)) for i in starts for e in lexicon.exceptions if text.startswith(e, i)]
+        total = sum(w for i in starts for t, w in lexicon.terms.items() if text.startswith(t, i) and not any(a <= i and i + len(t) <= b for a, b in hidden))
+        assert toxicity.evidence(text, matcher)[0] == pytest.approx(math.log1p(total))
+    assert toxicity.evidence("bad luck bad " * 100_000, matcher)[0] == pytest.approx(math.log1p(100_000))
+
+
+def test_texts_in_several_of_many_languages():
+    # Six made-up languages with letters of their own.
+    alphabets = ["abc", "def", "ghi", "jkl", "mno", "pqr"]
+    def text(i, n):
+        return " ".join("".join(random.Random(1000 * i + k).choices(alphabets[i], k=5)) for k in range(n))
+    counts = np.full((language.SLOTS, 6), 0.05)
+    for i in range(6):
+        slots, _, _ = language._trigrams([text(i, 3000)])
+        counts[:, i] += np.bincount(slots, minlength=language.SLOTS)
+    model = language.LanguageModel(alphabets, np.log(counts / counts.sum(axis=0)).astype(np.float32))
+    texts = [text(1, 30), f"{text(0, 60)} {text(3, 30)} {text(5, 10)}", None, " ".join(text(i, 10) for i in range(6))]
+    shares, filled = language.text_languages(texts, model)
+    assert filled.tolist() == [True, True, False, True]
+    assert np.allclose(shares, [[0, 1, 0, 0, 0, 0], [.6, 0, 0, .3, 0, .1], [0] * 6, [1 / 6] * 6], atol=0.01)
+
+
 def test_language_shares(spark):
     other = ["".join(w[::-1]) for w in WORDS]
     def foreign(seed, n):
