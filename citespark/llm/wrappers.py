@@ -299,6 +299,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
     facts = pages.where("host is not null and html is not null").select("host", "html").mapInArrow(_aligned, FACTS)
     sums = [F.sum(c).alias(c) for c in ("elements", "parents", "pages", "chars", "linked")]
     facts = facts.groupBy("host", "path", "next").agg(*sums, F.min("low").alias("low"), F.max("high").alias("high"), F.max("level").alias("level"))
+    facts = materialized(facts, "page-facts")
     items = F.collect_list(F.struct("path", "next", "elements", "parents", "pages", "low", "high", "chars", "linked", "level"))
     whole = facts.where("path = '' and next = ''").select("host", F.col("pages").alias("n_pages"), (F.col("low") != F.col("high")).alias("differ"))
     kept = facts.join(whole, "host").where(f"(next = '' and pages * {RARE} >= n_pages) or (next <> '' and elements * {RARE} >= n_pages)")
