@@ -19,6 +19,7 @@ from citespark.operators import answers as Q
 from citespark.operators import authors as A
 from citespark.operators import citations as C
 from citespark.operators import phrases as PH
+from citespark.operators import related as RP
 from citespark.operators import requests as R
 from citespark.operators import search as S
 from citespark.operators import tables as TB
@@ -249,17 +250,32 @@ def top_matches_job(spark, root):
     return S.top_matches(papers, top_keyword(papers), WINDOW_START, WINDOW_END)
 
 
-def _harvested(spark, root):
-    """The papers for the keyword that callers request most often, written as CSV and read back."""
+def _requested_keyword(spark, root):
+    """The keyword that callers request most often."""
     requests = R.validate_search_requests(table(spark, root, "search_requests")).where(F.col("keyword").isNotNull())
-    keyword = requests.groupBy("keyword").count().orderBy(F.desc("count"), "keyword").first()["keyword"]
-    return P.harvest(_citations(spark, root), keyword, WINDOW_START, WINDOW_END, path=scratch_path(spark, "harvest"))
+    return requests.groupBy("keyword").count().orderBy(F.desc("count"), "keyword").first()["keyword"]
+
+
+def _harvested(spark, root):
+    """The papers for the most requested keyword, written as CSV and read back."""
+    return P.harvest(_citations(spark, root), _requested_keyword(spark, root), WINDOW_START, WINDOW_END, path=scratch_path(spark, "harvest"))
 
 
 def harvest_papers_job(spark, root):
     return _harvested(spark, root)
 
 
+def harvest_in_chunks_job(spark, root):
+    """The same papers, searched in steps of a quarter of the fetch batches."""
+    citations = _citations(spark, root)
+    batches = citations.agg(F.max("batch_id") - F.min("batch_id")).first()[0] or 0
+    return P.harvest_in_chunks(citations, _requested_keyword(spark, root), WINDOW_START, WINDOW_END, scratch_path(spark, "chunked-harvest"), batches // 4 + 1)
+
+
+def related_papers_job(spark, root):
+    return RP.related_papers(_current_papers(spark, root))
+
+
 def topic_author_search_job(spark, root):
     """Who publishes on a topic: harvest its papers into a file, load the file
     into the author store and answer every author query from there."""

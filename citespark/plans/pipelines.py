@@ -12,7 +12,7 @@ from citespark.operators import trends as TR
 from citespark.operators.citations import accepted_citations, normalize_citations
 from citespark.operators.versions import latest_citations, with_valid_pmid
 from citespark.schemas import PAPER_COLUMNS
-from citespark.session import materialized
+from citespark.session import materialized, read_if_written, scratch_name
 from citespark.sources import csv as CSV
 from citespark.sources.store import read_tables, write_tables
 
@@ -31,13 +31,7 @@ def harvest(citations: DataFrame, keyword: str, start, end,
     if max_returns < 1:
         raise ValueError("max_returns must be at least 1")
     papers = normalize_citations(citations, keep=("fetched_at", "batch_id"))
-    usable = accepted_citations(citations).select("fetched_at", "batch_id", "MedlineCitation.PMID")
-    newest = latest_citations(usable, F.col("PMID"))
-    found = S.search_papers(papers, keyword, start, end).join(newest, ["pmid", "fetched_at", "batch_id"], "left_semi")
-    matches = materialized(found.dropDuplicates(["pmid"]), "harvest-matches")
-    top = S.rank_matches(matches, max_returns)
-    chosen = (matches.join(top.select("pmid", "rank"), "pmid").orderBy("rank")
-              .select(*PAPER_COLUMNS))
+    chosen = _best_of_newest(S.search_papers(papers, keyword, start, end), citations, max_returns)
     if path is None:
         return chosen
     if overwrite:
@@ -47,6 +41,50 @@ def harvest(citations: DataFrame, keyword: str, start, end,
     return CSV.read_papers_csv(citations.sparkSession, path)
 
 
+def _best_of_newest(found: DataFrame, citations: DataFrame, max_returns: int) -> DataFrame:
+    """The best matches among ``found`` that are their papers' newest usable versions, by rank."""
+    usable = accepted_citations(citations).select("fetched_at", "batch_id", "MedlineCitation.PMID")
+    newest = latest_citations(usable, F.col("PMID"))
+    matches = materialized(found.join(newest, ["pmid", "fetched_at", "batch_id"], "left_semi").dropDuplicates(["pmid"]), "harvest-matches")
+    top = S.rank_matches(matches, max_returns)
+    return matches.join(top.select("pmid", "rank"), "pmid").orderBy("rank").select(*PAPER_COLUMNS)
+
+
+def harvest_in_chunks(citations: DataFrame, keyword: str, start, end, path: str, batches: int = 10_000,
+                      max_returns: int = S.DEFAULT_MAX_RETURNS) -> DataFrame:
+    """``harvest`` in steps of so many fetch batches, which goes on where an earlier run stopped.
+
+    The matches of each step are written under ``path`` and then recorded there with
+    their range of batch ids.  A new run searches only batches that no record covers,
+    also those that have arrived since, so steps may have any size and differ between
+    runs.  A recorded batch must be complete, and rows without a batch id are left out.
+    ``path`` serves one search.
+    """
+    spark = citations.sparkSession
+    search = (keyword.strip().lower(), str(start), str(end))
+    finished = f"{path}/finished"
+    schema = "first long, last long, folder string, keyword string, start string, end string"
+    done = sorted(read_if_written(spark, finished, schema).collect())
+    if any((r.keyword, r.start, r.end) != search for r in done):
+        raise ValueError(f"{path} holds another search")
+    span = citations.agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).first()
+    folders, steps = [r.folder for r in done], []
+    following = span.first
+    if following is not None:
+        for begin, until in [*((r.first, r.last) for r in done), (span.last + 1, span.last)]:
+            steps += [(i, min(i + batches, begin) - 1) for i in range(following, begin, batches)]
+            following = max(following, until + 1)
+    for first, last in steps:
+        papers = normalize_citations(citations.where(F.col("batch_id").between(first, last)), keep=("fetched_at", "batch_id"))
+        folder = scratch_name("matches")
+        S.search_papers(papers, keyword, start, end).write.parquet(f"{path}/{folder}")
+        spark.createDataFrame([(first, last, folder, *search)], schema).coalesce(1).write.mode("append").parquet(finished)
+        folders.append(folder)
+    if not folders:
+        return S.search_papers(normalize_citations(citations), keyword, start, end).select(*PAPER_COLUMNS)
+    return _best_of_newest(spark.read.parquet(*[f"{path}/{f}" for f in folders]), citations, max_returns)
+
+
 def refresh_paper_store(batches: DataFrame, path: str, stored: str | None = None) -> DataFrame:
     """Add fetched citations to the paper table at ``stored`` and write the result to ``path``.
 

@@ -13,14 +13,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citespark.operators.citations import normalize_citations
 from citespark.schemas import PAPER
-from citespark.session import materialized
+from citespark.session import materialized, read_if_written
 
 #: Buckets of a new store, and tasks (so files) that share one.
 BUCKETS, FILES = 256, 8
@@ -30,12 +29,7 @@ COMMIT = "bucket int, folder string, buckets int"
 
 def _commits(spark: SparkSession, path: str) -> tuple[int, list]:
     """The latest commit's number and rows; 0 and none for a new store."""
-    try:
-        commits = spark.read.schema(f"{COMMIT}, version int").parquet(f"{path}/commits")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, []
+    commits = read_if_written(spark, f"{path}/commits", f"{COMMIT}, version int")
     version = commits.agg(F.max("version")).first()[0] or 0
     return version, commits.where(F.col("version") == version).collect()
 
