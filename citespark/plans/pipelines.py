@@ -150,27 +150,32 @@ def search_tables(papers: DataFrame, lookup: DataFrame) -> tuple[DataFrame, Data
     return found, TB.authors_table(rows), TB.pairs_table(rows)
 
 
-def load_author_store(papers: DataFrame, lookup: DataFrame, root: str,
+def _records(papers: DataFrame | str, lookup: DataFrame) -> DataFrame:
+    """Typed records as they are, or read from the path of a CSV dataset."""
+    return CSV.read_papers_csv(lookup.sparkSession, papers) if isinstance(papers, str) else papers
+
+
+def load_author_store(papers: DataFrame | str, lookup: DataFrame, root: str,
                       names: dict[str, str] | None = None) -> dict[str, str]:
-    """Reshape records into the three tables and store them under ``root``."""
-    p, a, pr = store_tables(papers, lookup)
+    """Reshape records, or those of a CSV dataset, into the three tables and store them under ``root``."""
+    p, a, pr = store_tables(_records(papers, lookup), lookup)
     return write_tables(p, a, pr, root, names)
 
 
-def load_and_search(papers: DataFrame, lookup: DataFrame, queries: DataFrame, root: str,
+def load_and_search(papers: DataFrame | str, lookup: DataFrame, queries: DataFrame, root: str,
                     names: dict[str, str] | None = None) -> DataFrame:
     """Store the three tables, then return one paper per matching author and query."""
     return S.search_authors(load_and_list(papers, lookup, queries, root, names))
 
 
-def load_and_list(papers: DataFrame, lookup: DataFrame, queries: DataFrame, root: str,
+def load_and_list(papers: DataFrame | str, lookup: DataFrame, queries: DataFrame, root: str,
                   names: dict[str, str] | None = None) -> DataFrame:
     """Store the three tables, then return every paper of each matching author and query.
 
     Someone listed on a paper both as first and as later author gives two rows.
     """
     load_author_store(papers, lookup, root, names)
-    p, a, pr = read_tables(papers.sparkSession, root, names)
+    p, a, pr = read_tables(lookup.sparkSession, root, names)
     p = p.select("pmid", "title", "pubdate", "journal", "numauthors")
     return S.author_papers(S.match_authors(a, queries), pr, p)
 
@@ -191,16 +196,18 @@ def filtered(papers: DataFrame, dates=None, journals=None, num_authors=None, lan
     return TR.filter_languages(out, languages)
 
 
-def trend_report(papers: DataFrame, lookup: DataFrame, dates=None, journals=None,
+def trend_report(papers: DataFrame | str, lookup: DataFrame, dates=None, journals=None,
                  num_authors=None, languages=None) -> DataFrame:
     """Caption and statistics of the full and of the trimmed filtered series.
 
-    The monthly series is computed once and written to the shared checkpoint
+    ``papers`` are typed records or the path of a CSV dataset.  They are prepared
+    once, and only the dates that each paper carries are kept.  The monthly series is computed once and written to the shared checkpoint
     folder (it is at most a few hundred rows); both scopes and all statistics
     are read from it.  A paper whose records carry several dates counts in each
     of their months; ``conflicting_papers`` says how many such papers there are.
     """
-    prepared = filtered(prepared_papers(papers, lookup), dates, journals, num_authors, languages)
+    prepared = filtered(prepared_papers(_records(papers, lookup), lookup), dates, journals, num_authors, languages)
+    prepared = materialized(prepared.select("pmid", "pubdate").distinct(), "dated-papers")
     counts = TR.monthly_counts(prepared)
     series = materialized(TR.fill_months(counts, dates[0], dates[1]) if dates is not None
                           else TR.fill_months(counts), "monthly-series")

@@ -1,5 +1,6 @@
 """Citation cleaning jobs against the row-at-a-time model, on whole tables."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -138,3 +139,16 @@ def test_author_name_pieces(spark):
     want = [M.norm_author({"LastName": last, "ForeName": first, "Initials": ini}, i + 1)
             for i, (last, first, ini) in enumerate(people)]
     assert got == want
+
+
+def test_journal_by_hand(spark):
+    # Made-up journal entries with the values that follow from the rules by hand.
+    schema = """batch_id int, MedlineCitation struct<PMID:string, Article:struct<Journal:struct<Title:string, ISOAbbreviation:string, JournalIssue:struct<Volume:string, Issue:string,
+        PubDate:struct<Year:string, Month:string, Day:string, MedlineDate:string>>>, ArticleDate:array<struct<Year:string, Month:string, Day:string>>>>"""
+    article = [("2001", "1", "1")]
+    def row(i, *date):
+        return i, ("1", ((" Journal OF A ", "J. A", ("12", "3", date)), article))
+    rows = [row(1, "2020", "Feb", "30", None), row(2, None, None, None, "2019 Spring"), row(3, "2018", None, "7", "1999"), row(4, None, None, None, None), (5, None)]
+    got = {r.batch_id: r for r in C.extract_journal(spark.createDataFrame(rows, schema)).collect()}
+    assert {i: r.pubdate for i, r in got.items()} == {1: dt.date(2020, 2, 1), 2: dt.date(2019, 3, 1), 3: dt.date(2018, 1, 1), 4: None, 5: None}
+    assert (got[1].journal, got[1].isoabbrev, got[1].volume, got[1].issue) == ("journal of a", "j. a", 12, 3)

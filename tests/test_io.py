@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from citespark.plans import jobs as J
+from citespark.plans import pipelines
 from citespark.schemas import PAPER_COLUMNS
+from citespark.session import scratch_path
 from citespark.sources import csv as CSV
 from citespark.sources import xml as XML
 from citespark.sources.store import read_tables, write_tables
@@ -208,3 +210,24 @@ def test_ends_of_elements(spark):
     fragments = spark.createDataFrame([(i, "f", x) for i, (x, _) in enumerate(cases)], "fragment_id long, file_name string, xml string")
     found = {r.fragment_id: r.reason for r in XML.reject_xml_records(fragments).collect()}
     assert [found.get(i) for i in range(len(cases))] == [reason for _, reason in cases]
+
+
+def test_a_failed_write_leaves_the_old_tables_together(spark):
+    root = scratch_path(spark, "store")
+    old, new = (spark.createDataFrame([(i,)], "id long") for i in (1, 2))
+    broken = new.select(F.raise_error(F.lit("made up for the test")).alias("id"))
+    write_tables(old, old, old, root)
+    with pytest.raises(Exception, match="made up for the test"):
+        write_tables(new, new, broken, root)
+    assert [t.first().id for t in read_tables(spark, root)] == [1, 1, 1]
+    write_tables(new, new, new, root, {"papers": "others"})
+    assert [t.first().id for t in read_tables(spark, root)] == [1, 2, 2]
+
+
+def test_search_and_report_from_a_path(spark, sf0001):
+    papers, lookup, queries = J.exports(spark, sf0001), J.lookup(spark, sf0001), J.table(spark, sf0001, "author_queries")
+    path = scratch_path(spark, "papers-csv")
+    CSV.write_papers_csv(papers, path)
+    found = [pipelines.load_and_search(source, lookup, queries, scratch_path(spark, "store")) for source in (path, papers)]
+    assert sorted(found[0].collect(), key=str) == sorted(found[1].collect(), key=str)
+    assert pipelines.trend_report(path, lookup).collect() == pipelines.trend_report(papers, lookup).collect()
