@@ -35,6 +35,16 @@ def test_pages_without_an_article_lose_what_their_site_repeats(spark):
     assert set(texts(spark, ["<p>All</p><p>of it</p>"] * 5).values()) == {"All of it"}
 
 
+def test_templates_of_very_many_sites_are_joined_by_site(spark, monkeypatch):
+    page = "<body><p>Site {0}</p><p>Text {1}</p><div>Shared {0}</div></body>"
+    rows = [(i, f"http://s{i % 5}.example.com/{i}" if i else None, page.format(i % 5, i), "-", "-") for i in range(40)]
+    pages = spark.createDataFrame(rows, PAGES)
+    want = {i: f"Site {i % 5} Text {i}" + " Shared 0" * (not i) for i in range(40)}
+    for most in (10_000, -1):
+        monkeypatch.setattr(wrappers, "MOST_SENT", most)
+        assert {r.page_id: r.text for r in wrappers.main_texts(pages).collect()} == want
+
+
 def test_template_as_an_expression(spark):
     pages = ["<body><h1>a</h1><p>b</p><ul><li>c</li></ul><p>d</p><div>same</div></body>", "<body><h1>e</h1><p>f</p><div>same</div><hr></body>",
              "<body><h1>g</h1><h2>x</h2><p>h</p><div>same</div><table></table><table></table></body>"]
