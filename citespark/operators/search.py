@@ -130,8 +130,33 @@ def _probe(term: Column) -> Column:
     return F.substring(longest, 1, 3)
 
 
-#: Pseudo-field every author has (value ''), used by queries without terms.
-_EVERY = "_every"
+def _holds(value: Column, term: Column) -> Column:
+    """Whether the value contains the term; only wildcards need a pattern."""
+    return F.when(F.regexp_like(term, F.lit("[%_]")), F.like(value, _like_pattern(term))).otherwise(F.contains(value, term))
+
+
+def _askers(names: DataFrame, present: DataFrame) -> DataFrame:
+    """The queries that each value of a name field answers: ``field``, ``value``, ``asked``.
+
+    The substring test has no equality key, so candidates are found with an
+    n-gram equi-join: each term contributes one literal probe of up to three
+    characters, and each distinct value is expanded into its 1-, 2- and
+    3-character grams plus the empty gram, which terms of wildcards alone probe
+    with.  The exact test is applied to the candidates.  ``asked`` holds each query
+    with its terms on the fields before this one.
+    """
+    values = names.select(F.inline(_name_fields())).where(F.col("value").isNotNull()).distinct()
+    grams = values.select("*", F.explode(F.array_distinct(F.concat(
+        F.array(F.lit("")), *[_grams(F.col("value"), n) for n in (1, 2, 3)]))).alias("probe"))
+    terms = present.select("field", "term").distinct().withColumn("probe", _probe(F.col("term")))
+    hits = grams.join(terms, ["field", "probe"]).where(_holds(F.col("value"), F.col("term"))).select("field", "value", "term")
+    whole = present.groupBy("query_id").agg(F.collect_set(F.struct("field", "term")).alias("terms"))
+    asked = present.join(whole, "query_id").select("query_id", "field", "term", F.filter("terms", lambda t: t["field"] < F.col("field")).alias("earlier"))
+    return hits.join(asked, ["field", "term"]).groupBy("field", "value").agg(F.collect_set(F.struct("query_id", "earlier")).alias("asked"))
+
+
+def _name_fields() -> Column:
+    return F.array(*[F.struct(F.lit(f).alias("field"), F.lower(F.col(f)).alias("value")) for f in ("first", "last", "initials")])
 
 
 def match_authors(authors: DataFrame, queries: DataFrame) -> DataFrame:
@@ -139,60 +164,50 @@ def match_authors(authors: DataFrame, queries: DataFrame) -> DataFrame:
     the lowercased field (``%``, ``_`` wildcards), no terms matching everyone.
     Label names never match.
 
-    The substring test has no equality key, so candidates are found with an
-    n-gram equi-join: each term contributes one literal probe of up to three
-    characters, and each author field is expanded into its 1-, 2- and
-    3-character grams plus the empty gram.  A term made of wildcards alone
-    probes with the empty gram, and a query without terms becomes one such
-    term on a pseudo-field every author has, so one join serves every case.
-    Spark plans the join by the sizes it finds at run time: few terms are sent
-    to every task, many are joined by shuffle with skew handling.  The exact
-    LIKE is applied to the candidates.
+    ``authors`` may have further columns, such as each author's papers, and all are
+    kept.  Terms are compared with the distinct values of the name fields.  Only
+    then are the rows joined to the queries of their values, so the result, which
+    grows with authors times queries, is neither shuffled nor sorted.  A query that
+    matches several fields of a row is taken at the first of them.
     """
-    eligible = authors.where(~F.col("last").isin(*LABELS) | F.col("last").isNull())
+    eligible = materialized(authors.where(~F.col("last").isin(*LABELS) | F.col("last").isNull()), "searched-authors")
     present = _term_rows(queries)
-    no_terms = (queries.select("query_id")
-                .join(present.select("query_id").distinct(), "query_id", "left_anti")
-                .select("query_id", F.lit(_EVERY).alias("field"), F.lit("%").alias("term")))
-    terms = present.unionByName(no_terms).withColumn("probe", _probe(F.col("term")))
-    fields = eligible.select(
-        "fullname", "first", "last", "initials",
-        F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.lower(F.col(f)).alias("value"))
-                            for f in ("first", "last", "initials")],
-                         F.struct(F.lit(_EVERY).alias("field"), F.lit("").alias("value")))))
-    grams = (fields.where(F.col("value").isNotNull())
-             .select("*", F.explode(F.array_distinct(F.concat(
-                 F.array(F.lit("")), _grams(F.col("value"), 1), _grams(F.col("value"), 2),
-                 _grams(F.col("value"), 3)))).alias("probe")))
-    cols = ["query_id", "fullname", "first", "last", "initials"]
-    return (grams.join(terms, ["field", "probe"])
-            .where(F.like(F.col("value"), _like_pattern(F.col("term"))))
-            .select(*cols).distinct())
-
-
-def author_papers(matched: DataFrame, pairs: DataFrame, papers: DataFrame) -> DataFrame:
-    """Every paper of every matched author: two inner equi-joins.
-
-    Labels never match, so the pairs of 'None Listed' (one per paper without
-    authors, the most frequent name by far) are dropped before the shuffle.
+    no_terms = queries.select("query_id").distinct().join(present.select("query_id"), "query_id", "left_anti")
+    askers = materialized(_askers(eligible, present), "asked-names")
+    found = (eligible.select("*", F.inline(_name_fields())).join(askers, ["field", "value"])
+             .select(*eligible.columns, F.inline("asked")))
+    value = {f: F.lower(F.col(f)) for f in ("first", "initials")}
+    met = F.exists("earlier", lambda t: F.coalesce(_holds(F.when(t["field"] == "first", value["first"]).otherwise(value["initials"]), t["term"]), F.lit(False)))
+    found = found.where((F.size("earlier") == 0) | ~met)
+    columns = ["query_id", *eligible.columns]
+    return found.select(*columns).unionByName(eligible.crossJoin(no_terms).select(*columns))
+
+
+def author_papers(authors: DataFrame, pairs: DataFrame, papers: DataFrame) -> DataFrame:
+    """Every paper of every given author: two inner equi-joins.
+
+    The columns of ``authors`` are kept.  To search, list the papers first and match
+    the listed rows, so that only authors and papers are shuffled.  Labels never
+    match, so the pairs of 'None Listed' (one per paper without authors, the most
+    frequent name by far) are dropped before the shuffle.
     """
-    return (matched.select("query_id", "fullname")
-            .join(pairs.where(F.col("fullname") != F.lit(NONE_LISTED)), "fullname")
+    return (authors.join(pairs.where(F.col("fullname") != F.lit(NONE_LISTED)), "fullname")
             .join(papers, "pmid")
-            .select("query_id", "fullname", "firstauthor", *papers.columns))
+            .select(*authors.columns, "firstauthor", *papers.columns))
 
 
 def search_authors(rows: DataFrame) -> DataFrame:
-    """One row per (query, author): lowest pmid, first-author rows before others.
+    """One row per author, and per query if there are any: lowest pmid, first-author rows before others.
 
     A ``min`` over a struct keyed by (pmid, not firstauthor) is a partial
     aggregate, so prolific authors are reduced on the map side.
     """
-    payload = [c for c in rows.columns if c not in ("query_id", "fullname", "pmid", "firstauthor")]
-    best = (rows.groupBy("query_id", "fullname")
+    keys = [c for c in ("query_id", "fullname") if c in rows.columns]
+    payload = [c for c in rows.columns if c not in (*keys, "pmid", "firstauthor")]
+    best = (rows.groupBy(*keys)
             .agg(F.min(F.struct(F.col("pmid").alias("_pmid"), (~F.col("firstauthor")).alias("_notfirst"),
                                 *[F.col(c) for c in payload])).alias("b")))
-    return best.select("query_id", "fullname", (~F.col("b._notfirst")).alias("firstauthor"),
+    return best.select(*keys, (~F.col("b._notfirst")).alias("firstauthor"),
                        F.col("b._pmid").alias("pmid"), *[F.col(f"b.{c}").alias(c) for c in payload])
 
 

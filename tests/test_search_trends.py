@@ -109,6 +109,16 @@ def test_match_authors_brute_force(spark, sf001):
     assert got == want
 
 
+def test_matches_are_not_shuffled(spark):
+    # Made-up authors and term sets: the rows of all queries come from one last step.
+    authors = spark.createDataFrame([(i, f"a b{i}", f"ann{i}", "bo", "a") for i in range(50)], "pmid long, fullname string, first string, last string, initials string")
+    queries = spark.createDataFrame([(i, *terms) for i, terms in enumerate([("a", None, None, None), (None, "ann", "bo", None), (None, None, None, None), ("b_", "7", None, "a")] * 5)],
+                                    "query_id long, any_nm string, first_nm string, last_nm string, initials_nm string")
+    found = S.match_authors(authors, queries)
+    assert sorted((r.query_id, r.pmid) for r in found.collect()) == [(q, p) for q in range(20) for p in range(50)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
+
+
 def _series(spark, counts, start=D(2020, 1, 1)):
     months = [D(start.year + (start.month - 1 + i) // 12, (start.month - 1 + i) % 12 + 1, 1)
               for i in range(len(counts))]
