@@ -174,10 +174,14 @@ def load_and_list(papers: DataFrame | str, lookup: DataFrame, queries: DataFrame
 
     Someone listed on a paper both as first and as later author gives two rows.
     """
+    return S.match_authors(_stored_papers_of_authors(papers, lookup, root, names), queries)
+
+
+def _stored_papers_of_authors(papers: DataFrame | str, lookup: DataFrame, root: str, names: dict[str, str] | None) -> DataFrame:
+    """Store the three tables, then list every paper of each stored author."""
     load_author_store(papers, lookup, root, names)
     p, a, pr = read_tables(lookup.sparkSession, root, names)
-    p = p.select("pmid", "title", "pubdate", "journal", "numauthors")
-    return S.author_papers(S.match_authors(a, queries), pr, p)
+    return S.author_papers(a, pr, p.select("pmid", "title", "pubdate", "journal", "numauthors"))
 
 
 def prepared_papers(papers: DataFrame, lookup: DataFrame) -> DataFrame:
