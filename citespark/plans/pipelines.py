@@ -165,7 +165,7 @@ def load_author_store(papers: DataFrame | str, lookup: DataFrame, root: str,
 def load_and_search(papers: DataFrame | str, lookup: DataFrame, queries: DataFrame, root: str,
                     names: dict[str, str] | None = None) -> DataFrame:
     """Store the three tables, then return one paper per matching author and query."""
-    return S.search_authors(load_and_list(papers, lookup, queries, root, names))
+    return S.match_authors(S.search_authors(_stored_papers_of_authors(papers, lookup, root, names)), queries)
 
 
 def load_and_list(papers: DataFrame | str, lookup: DataFrame, queries: DataFrame, root: str,
