@@ -9,6 +9,7 @@ file is read by many tasks and one broken element never hides its neighbours.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,28 +30,40 @@ _AROUND = r"(?:\s++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)"
 # Name of the root element, after a byte-order mark and a doctype if there are any.
 _ROOT = rf"^\x{{FEFF}}?(?:{_AROUND}|<!DOCTYPE[^>]*>)*+<([A-Za-z_][\w.:-]*)"
 # Text in which tags have no meaning.
-_VERBATIM = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+_VERBATIM = r"(?s)<(?:!--.*?-->|!\[CDATA\[.*?\]\]>|\?.*?\?>)"
+_SPACE = " \t\n\x0b\f\r"
 
 
 def root_name(xml: Column) -> Column:
     return F.regexp_extract(xml, _ROOT, 1)
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def ends_with_root(xml: Column) -> Column:
     """Whether nothing but comments and white space follows the root element.
 
     Elements of the root's name may lie inside it, so its tags are counted: they
     must balance at the end of the text and nowhere before.
     """
-    bare = F.rtrim(F.regexp_replace(F.regexp_replace(xml, _VERBATIM, ""), r"\s+\z", ""))
+    # Most texts have none of what the pattern looks for.
+    bare = F.when(xml.contains("<!") | xml.contains("<?"), F.regexp_replace(xml, _VERBATIM, "")).otherwise(xml)
     name = F.concat(F.lit(r"\Q"), root_name(xml), F.lit(r"\E"))
-    tag = F.concat(F.lit("</"), name, F.lit(r"\s*+>|<"), name, F.lit(r"""(?=[\s/>])(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""))
-    steps = F.transform(F.regexp_extract_all(bare, tag, F.lit(0)), lambda t: F.when(t.startswith("</"), -1).when(t.endswith("/>"), 0).otherwise(1))
+    tag = F.concat(F.lit("<(?:/"), name, F.lit(r"\s*+>|"), name, F.lit(r"""(?=[\s/>])(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>)"""))
     start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("ends"))
-    count = F.aggregate(steps, start, lambda a, step: F.struct(
-        (a["depth"] + step).alias("depth"), (a["ends"] + (a["depth"] + step == 0).cast("int")).alias("ends")))
-    last = F.element_at(F.regexp_extract_all(bare, tag, F.lit(0)), -1)
-    return F.coalesce((root_name(xml) != "") & (count["depth"] == 0) & (count["ends"] == 1) & bare.endswith(last), F.lit(False))
+
+    def balanced(tags: Column) -> Column:
+        steps = F.transform(tags, lambda t: F.when(t.startswith("</"), -1).when(t.endswith("/>"), 0).otherwise(1))
+        return F.aggregate(steps, start, lambda a, step: F.struct(
+            (a["depth"] + step).alias("depth"), (a["ends"] + (a["depth"] + step == 0).cast("int")).alias("ends")),
+            lambda a: (a["depth"] == 0) & (a["ends"] == 1))
+
+    whole = _once(bare, lambda text: _once(F.regexp_extract_all(text, tag, F.lit(0)), lambda tags: (
+        balanced(tags) & F.rtrim(text, F.lit(_SPACE)).endswith(F.element_at(tags, -1)))))
+    return F.coalesce((root_name(xml) != "") & whole, F.lit(False))
 
 
 def parse_fragments(fragments: DataFrame, xml_col: str = "xml") -> DataFrame:

@@ -231,3 +231,9 @@ def test_search_and_report_from_a_path(spark, sf0001):
     found = [pipelines.load_and_search(source, lookup, queries, scratch_path(spark, "store")) for source in (path, papers)]
     assert sorted(found[0].collect(), key=str) == sorted(found[1].collect(), key=str)
     assert pipelines.trend_report(path, lookup).collect() == pipelines.trend_report(papers, lookup).collect()
+
+
+def test_root_check_reads_the_text_once(spark):
+    # Comments are taken out by one pattern, which is costly on long texts.
+    plan = spark.range(1).select(XML.ends_with_root(F.concat(F.lit("<a>"), "id")).alias("whole"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("CDATA") == 1
