@@ -21,8 +21,10 @@ from citespark.operators.citations import normalize_citations
 from citespark.schemas import PAPER
 from citespark.session import materialized, read_if_written
 
-#: Buckets of a new store, and tasks (so files) that share one.
+#: Buckets of a new store, and parts (so files) of one at least.
 BUCKETS, FILES = 256, 8
+#: About how many fetched and stored papers one task merges.
+ROWS_PER_TASK = 50_000
 VERSION = StructType().add("pmid", "long").add("batch_id", "long").add("fetched_at", "timestamp_ntz")
 COMMIT = "bucket int, folder string, buckets int"
 
@@ -56,8 +58,11 @@ def add_batches(citations: DataFrame, path: str, buckets: int = BUCKETS) -> None
     rewritten = [r for r in stored if r.bucket in touched]
     merged = papers.unionByName(_papers(spark, path, rewritten, papers.schema)) if rewritten else papers
     payload = [c for c in papers.columns if c not in ("pmid", "fetched_at", "batch_id")]
-    merged = merged.withColumn("bucket", bucket).withColumn("_file", F.floor(F.col("pmid") / buckets) % FILES)
-    newest = merged.repartition("bucket", "_file").groupBy("bucket", "_file", "pmid").agg(F.max(F.struct("fetched_at", "batch_id", *payload)).alias("_row"))
+    # Tasks and parts follow the papers, so that no task reads more as batches and store grow.
+    tasks = max(spark.sparkContext.defaultParallelism, merged.count() // ROWS_PER_TASK)
+    files = max(FILES, FILES * tasks // len(touched))
+    merged = merged.withColumn("bucket", bucket).withColumn("_file", F.floor(F.col("pmid") / buckets) % files)
+    newest = merged.repartition(tasks, "bucket", "_file").groupBy("bucket", "_file", "pmid").agg(F.max(F.struct("fetched_at", "batch_id", *payload)).alias("_row"))
     folder = f"papers-{version + 1}-{uuid.uuid4().hex[:12]}"
     newest.select("bucket", "pmid", "_row.*").write.partitionBy("bucket").parquet(f"{path}/{folder}/papers")
     written = spark.read.parquet(f"{path}/{folder}/papers").where("pubdate is not null")

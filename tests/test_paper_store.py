@@ -86,3 +86,12 @@ def test_empty_store(spark, citations):
     path = scratch_path(spark, "store")
     store.add_batches(citations.limit(0), path)
     assert store.stored_papers(spark, path).count() == 0 and months_of(spark, path) == []
+
+
+def test_tasks_follow_the_papers(spark, sf0001, monkeypatch):
+    path = scratch_path(spark, "store")
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 10)
+    store.add_batches(J.table(spark, sf0001, "citations"), path, buckets=2)
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    sizes = [r["count"] for r in store.stored_papers(spark, path).groupBy(task).count().collect()]
+    assert sum(sizes) > 200 and max(sizes) <= 40
